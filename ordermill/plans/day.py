@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import quality, star
-from ordermill.plans.common import load_time, run_date, tables_of
+from ordermill.plans.common import FEED_CTES_SQL, load_time, run_date, tables_of
 from ordermill.schemas import CUSTOMER_COLUMNS, FACT_COLUMNS, PRODUCT_COLUMNS
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import order_file_listing as _listing
@@ -173,3 +173,75 @@ def orphan_orders(spark: SparkSession, tables: Tables, d=None) -> DataFrame:
         F.col("__kc").isNull().alias("unknown_customer"),
         F.col("__kp").isNull().alias("unknown_product"),
     ).filter(F.col("unknown_customer") | F.col("unknown_product"))
+
+
+# Reference SQL (DuckDB) for the queries above, at the default run date.
+ORDER_FILE_LISTING_SQL = r"""
+SELECT source_file, min(file_date) AS file_date, min(arrived_at) AS arrived_at,
+       count(*) AS row_count,
+       coalesce(source_file = 'orders_' || strftime(min(file_date), '%Y-%m-%d') || '.csv', false) AS readable
+FROM order_files GROUP BY source_file
+"""
+CUSTOMER_SNAPSHOT_AS_OF_SQL = FEED_CTES_SQL + "SELECT * FROM cust_snap"
+PRODUCT_SNAPSHOT_AS_OF_SQL = FEED_CTES_SQL + "SELECT * FROM prod_snap"
+ORDER_FILE_OF_DAY_SQL = FEED_CTES_SQL + r"""
+SELECT order_id, customer_id, product_id, order_date, quantity, price, discount, payment_method
+FROM order_files
+WHERE source_file = 'orders_' || strftime((SELECT d FROM run), '%Y-%m-%d') || '.csv'
+"""
+ORDER_FILES_TYPED_SQL = FEED_CTES_SQL + "SELECT * FROM typed"
+DIM_CUSTOMER_SQL = FEED_CTES_SQL + "SELECT * FROM dim_c"
+DIM_PRODUCT_SQL = FEED_CTES_SQL + "SELECT * FROM dim_p"
+CLEAN_ORDERS_SQL = FEED_CTES_SQL + "SELECT * EXCLUDE (file_date) FROM clean WHERE file_date = (SELECT d FROM run)"
+ORDER_FACT_OF_DAY_SQL = FEED_CTES_SQL + (
+    "SELECT * EXCLUDE (file_date) FROM fact_rows WHERE file_date = (SELECT d FROM run)")
+DUPLICATE_RANK_SQL = FEED_CTES_SQL + (
+    "SELECT * EXCLUDE (file_date) FROM ranked WHERE file_date = (SELECT d FROM run)")
+ORDER_VIOLATIONS_SQL = FEED_CTES_SQL + "SELECT * EXCLUDE (file_date) FROM day_tagged"
+REJECTED_ORDERS_SQL = FEED_CTES_SQL + (
+    "SELECT * EXCLUDE (file_date) FROM day_tagged WHERE rejection_reason <> ''")
+QUALITY_COUNTS_SQL = FEED_CTES_SQL + r"""
+SELECT (SELECT d FROM run) AS process_date, count(*) AS total_count,
+       count(*) FILTER (WHERE rejection_reason = '') AS valid_count,
+       count(*) FILTER (WHERE rejection_reason <> '') AS rejected_count
+FROM day_tagged
+"""
+DAILY_LOAD_SQL = FEED_CTES_SQL + r"""
+SELECT * EXCLUDE (file_date, rejection_reason) FROM day_tagged
+WHERE rejection_reason = '' AND (SELECT d FROM run) >= (SELECT d FROM first_day)
+"""
+STRICT_ORDER_VALIDATION_SQL = FEED_CTES_SQL + r"""
+, strict_rows AS (
+    SELECT * FROM ranked WHERE file_date = (SELECT d FROM run)
+    UNION ALL
+    SELECT *, CAST(NULL AS INTEGER) AS duplicate_rank FROM typed
+    WHERE file_date = (SELECT d FROM run) AND order_id IS NULL
+)
+SELECT order_id, customer_id, product_id, order_date, quantity, price, discount,
+       quantity * price AS gross_amount, quantity * price - discount AS net_amount,
+       payment_method, duplicate_rank,
+       concat_ws(', ',
+           CASE WHEN order_id IS NULL THEN 'NULL_ORDER_ID' END,
+           CASE WHEN customer_id IS NULL THEN 'NULL_CUSTOMER_ID' END,
+           CASE WHEN product_id IS NULL THEN 'NULL_PRODUCT_ID' END,
+           CASE WHEN order_date IS NULL THEN 'NULL_ORDER_DATE' END,
+           CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'INVALID_QUANTITY' END,
+           CASE WHEN price IS NULL OR price <= 0 THEN 'INVALID_PRICE' END,
+           CASE WHEN duplicate_rank > 1 THEN 'DUPLICATE_ORDER_ID' END,
+           CASE WHEN customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_c)
+                THEN 'UNKNOWN_CUSTOMER_ID' END,
+           CASE WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_p)
+                THEN 'UNKNOWN_PRODUCT_ID' END) AS rejection_reason
+FROM strict_rows
+"""
+ORPHAN_ORDERS_SQL = FEED_CTES_SQL + r"""
+, staging AS (
+    SELECT * FROM day_tagged
+    WHERE rejection_reason = '' AND (SELECT d FROM run) >= (SELECT d FROM first_day)
+)
+SELECT order_id, customer_id, product_id, order_date,
+       customer_id NOT IN (SELECT customer_id FROM dim_c) AS unknown_customer,
+       product_id NOT IN (SELECT product_id FROM dim_p) AS unknown_product
+FROM staging
+WHERE customer_id NOT IN (SELECT customer_id FROM dim_c) OR product_id NOT IN (SELECT product_id FROM dim_p)
+"""

@@ -12,3 +12,15 @@ from ordermill.plans.day import Tables
 def event_log_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """The whole event log with one row per event_id."""
     return dedup_events(tables_of(spark, tables).event_log)
+
+
+# Reference SQL (DuckDB): the first copy of each event_id.
+EVENT_LOG_LOAD_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT event_id, event_ts, customer_id, session_id, event_type, product_id, device, props, source_file,
+           row_number() OVER (PARTITION BY event_id ORDER BY source_file NULLS LAST, event_ts NULLS LAST,
+               customer_id NULLS LAST, session_id NULLS LAST, event_type NULLS LAST, product_id NULLS LAST,
+               device NULLS LAST, props NULLS LAST) AS rn
+    FROM event_log)
+WHERE rn = 1
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import quality, star
 from ordermill.operators.upsert import latest_per_key, upsert, upsert_actions as _upsert_actions
-from ordermill.plans.common import load_time, run_date, tables_of
+from ordermill.plans.common import FEED_CTES_SQL, load_time, run_date, tables_of
 from ordermill.plans.day import Tables, staging_rows
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, RULE_CODES
 from ordermill.sources.feeds import ShopTables, as_date
@@ -180,3 +180,82 @@ def upsert_actions(spark: SparkSession, tables: Tables, a=None, b=None) -> DataF
     day_a, day_b = _merge_days(t, a, b)
     stamp = load_time()
     return _upsert_actions(order_history(t, day_a, stamp), staging_rows(spark, t, day_b, stamp))
+
+
+# Reference SQL (DuckDB) for the queries above, through the default run date.
+QUALITY_COUNTS_BY_DAY_SQL = FEED_CTES_SQL + r"""
+SELECT file_date AS process_date, count(*) AS total_count,
+       count(*) FILTER (WHERE rejection_reason = '') AS valid_count,
+       count(*) FILTER (WHERE rejection_reason <> '') AS rejected_count
+FROM tagged GROUP BY file_date
+"""
+RULE_COUNTS_BY_DAY_SQL = FEED_CTES_SQL + r"""
+SELECT process_date, rule, count(*) AS row_count FROM (
+    SELECT file_date AS process_date, unnest(string_split(rejection_reason, ', ')) AS rule
+    FROM tagged WHERE rejection_reason <> '')
+GROUP BY process_date, rule
+"""
+LOAD_GATE_BY_DAY_SQL = FEED_CTES_SQL + r"""
+, days AS (
+    SELECT CAST(g AS DATE) AS process_date
+    FROM generate_series((SELECT CAST(min(file_date) AS TIMESTAMP) FROM readable),
+                         (SELECT CAST(max(file_date) AS TIMESTAMP) FROM readable), INTERVAL 1 DAY) t(g)
+),
+day_counts AS (
+    SELECT file_date, count(*) FILTER (WHERE rejection_reason = '') AS valid_count
+    FROM tagged GROUP BY file_date
+),
+gate AS (
+    SELECT process_date,
+           (SELECT max(snapshot_date) FROM customer_snapshots WHERE snapshot_date <= process_date)
+               AS customer_snapshot_date,
+           (SELECT max(snapshot_date) FROM product_snapshots WHERE snapshot_date <= process_date)
+               AS product_snapshot_date,
+           process_date IN (SELECT file_date FROM readable) AS has_file,
+           coalesce((SELECT valid_count FROM day_counts WHERE file_date = process_date), 0) AS valid_count
+    FROM days
+)
+SELECT *, CASE WHEN customer_snapshot_date IS NULL OR product_snapshot_date IS NULL THEN 'NO_SNAPSHOT'
+               WHEN NOT has_file THEN 'NO_ORDERS_FILE'
+               WHEN valid_count = 0 THEN 'NO_VALID_ORDERS'
+               ELSE 'OK' END AS outcome
+FROM gate ORDER BY process_date
+"""
+ORDER_HISTORY_BACKFILL_SQL = FEED_CTES_SQL + "SELECT * FROM history"
+QUARANTINE_HISTORY_SQL = FEED_CTES_SQL + r"""
+SELECT file_date AS process_date, * EXCLUDE (file_date) FROM tagged
+WHERE rejection_reason <> '' AND file_date >= (SELECT d FROM first_day) AND file_date <= (SELECT d FROM run)
+"""
+CROSS_CUSTOMER_ORDER_IDS_SQL = FEED_CTES_SQL + r"""
+SELECT order_id, count(*) AS customer_count, list_sort(list(customer_id)) AS customer_ids
+FROM history GROUP BY order_id HAVING count(*) > 1
+"""
+_MERGE_CTES_SQL = FEED_CTES_SQL + r"""
+, target AS (
+    SELECT * EXCLUDE (rn, file_date, rejection_reason) FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY file_date DESC) AS rn
+        FROM staged WHERE file_date <= (SELECT d FROM run) - 1)
+    WHERE rn = 1
+),
+source AS (
+    SELECT * EXCLUDE (file_date, rejection_reason) FROM day_tagged
+    WHERE rejection_reason = '' AND (SELECT d FROM run) >= (SELECT d FROM first_day)
+)
+"""
+UPSERT_FACT_ORDERS_SQL = _MERGE_CTES_SQL + r"""
+SELECT * FROM target
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.order_id = target.order_id
+                                         AND s.customer_id = target.customer_id)
+UNION ALL
+SELECT * FROM source
+"""
+UPSERT_ACTIONS_SQL = _MERGE_CTES_SQL + r"""
+SELECT s.order_id, s.customer_id,
+       CASE WHEN t.order_id IS NULL THEN 'insert' ELSE 'update' END AS action,
+       CASE WHEN t.order_id IS NULL THEN NULL
+            ELSE (s.product_id IS DISTINCT FROM t.product_id OR s.order_date IS DISTINCT FROM t.order_date
+                  OR s.quantity IS DISTINCT FROM t.quantity OR s.price IS DISTINCT FROM t.price
+                  OR s.discount IS DISTINCT FROM t.discount
+                  OR s.payment_method IS DISTINCT FROM t.payment_method) END AS changed
+FROM source s LEFT JOIN target t ON s.order_id = t.order_id AND s.customer_id = t.customer_id
+"""

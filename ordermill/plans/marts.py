@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import marts
-from ordermill.plans.common import load_time, run_date, tables_of
+from ordermill.plans.common import FEED_CTES_SQL, load_time, run_date, tables_of
 from ordermill.plans.day import Tables, dim_customer, dim_product
 from ordermill.plans.history import order_history
 
@@ -56,3 +56,65 @@ def mart_reconciliation(spark: SparkSession, tables: Tables, e=None) -> DataFram
         products,
         day,
     )
+
+
+# Reference SQL (DuckDB) for the marts through the default run date.  Money is
+# summed as DECIMAL and rounded half away from zero; the mean is rounded with
+# integer arithmetic on units of 1/10000.
+MART_CTES_SQL = FEED_CTES_SQL + r"""
+, sales AS (
+    SELECT order_date, count(DISTINCT order_id) AS total_orders,
+           CAST(sum(quantity) AS BIGINT) AS total_units,
+           CAST(round(sum(CAST(gross_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS gross_sales,
+           CAST(round(sum(CAST(discount AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_discount,
+           CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS net_sales
+    FROM history GROUP BY order_date
+),
+perf AS (
+    SELECT p.product_id, p.product_name, p.category, p.subcategory,
+           count(DISTINCT h.order_id) AS total_orders,
+           CAST(sum(h.quantity) AS BIGINT) AS units_sold,
+           CAST(round(sum(CAST(h.gross_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS gross_sales,
+           CAST(round(sum(CAST(h.discount AS DECIMAL(22,4))), 2) AS DOUBLE) AS discounts,
+           CAST(round(sum(CAST(h.net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS net_sales,
+           CAST(round(sum(CAST(h.net_amount AS DECIMAL(22,4))
+                          - h.quantity * CAST(p.cost AS DECIMAL(22,4))), 2) AS DOUBLE) AS profit
+    FROM history h JOIN dim_p p ON h.product_id = p.product_id
+    GROUP BY p.product_id, p.product_name, p.category, p.subcategory
+),
+per_customer AS (
+    SELECT customer_id, count(DISTINCT order_id) AS total_orders,
+           CAST(sum(quantity) AS BIGINT) AS total_units,
+           CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS total_spend,
+           CAST(sum(CAST(net_amount AS DECIMAL(22,4))) * 10000 AS HUGEINT) AS spend_units,
+           count(net_amount) AS spend_rows,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date
+    FROM history GROUP BY customer_id
+),
+c360 AS (
+    SELECT c.customer_id, c.name, c.age, c.city, c.signup_date,
+           coalesce(o.total_orders, 0) AS total_orders,
+           coalesce(o.total_units, 0) AS total_units,
+           coalesce(o.total_spend, 0.0) AS total_spend,
+           coalesce(CASE WHEN o.spend_rows > 0 THEN
+               CAST(sign(o.spend_units) * ((2 * abs(o.spend_units) + 100 * o.spend_rows)
+                                           // (200 * o.spend_rows)) AS DOUBLE) / 100.0 END, 0.0)
+               AS average_order_value,
+           o.first_order_date, o.last_order_date
+    FROM dim_c c LEFT JOIN per_customer o ON c.customer_id = o.customer_id
+)
+"""
+DAILY_SALES_SQL = MART_CTES_SQL + "SELECT * FROM sales ORDER BY order_date"
+PRODUCT_PERFORMANCE_SQL = MART_CTES_SQL + "SELECT * FROM perf"
+CUSTOMER_360_SQL = MART_CTES_SQL + "SELECT * FROM c360"
+MART_RECONCILIATION_SQL = MART_CTES_SQL + r"""
+SELECT (SELECT d FROM run) AS process_date,
+       (SELECT CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) FROM history) AS fact_net,
+       (SELECT CAST(sum(CAST(net_sales AS DECIMAL(22,2))) AS DOUBLE) FROM sales) AS daily_net,
+       (SELECT CAST(sum(CAST(net_sales AS DECIMAL(22,2))) AS DOUBLE) FROM perf) AS product_net,
+       (SELECT CAST(sum(CAST(total_spend AS DECIMAL(22,2))) AS DOUBLE) FROM c360) AS customer_net,
+       (SELECT count(*) FROM history WHERE product_id NOT IN (SELECT product_id FROM dim_p))
+           AS rows_without_product,
+       (SELECT count(*) FROM history WHERE customer_id NOT IN (SELECT customer_id FROM dim_c))
+           AS rows_without_customer
+"""

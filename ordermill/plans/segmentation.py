@@ -14,7 +14,7 @@ from ordermill.operators.kmeans import fit_kmeans, lloyd, spend_order
 from ordermill.operators.segments import SegmentModel, read_model
 from ordermill.plans.common import run_date, tables_of
 from ordermill.plans.day import Tables
-from ordermill.plans.marts import customer_360
+from ordermill.plans.marts import MART_CTES_SQL, customer_360
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES
 from ordermill.sources.feeds import as_date
 
@@ -200,3 +200,100 @@ def model_roundtrip(spark: SparkSession, tables: Tables, model_path: str, e=None
     save_model(spark, model, model_path)
     loaded = load_model(spark, model_path, model.version)
     return segments.score(customer_features(spark, tables, e), loaded)
+
+
+# Reference SQL (DuckDB) for features and scoring with the newest model.
+FEATURE_CTES_SQL = MART_CTES_SQL + r"""
+, features AS (
+    SELECT customer_id, age, total_orders, total_units, total_spend, average_order_value,
+           CAST(datediff('day', first_order_date, last_order_date) AS INTEGER) AS customer_lifetime_days,
+           CAST(datediff('day', last_order_date, (SELECT d FROM run) + 1) AS INTEGER) AS recency_days
+    FROM c360
+),
+train AS (
+    SELECT customer_id,
+           coalesce(CAST(age AS DOUBLE), 0.0) AS age,
+           coalesce(CAST(total_orders AS DOUBLE), 0.0) AS total_orders,
+           coalesce(CAST(total_units AS DOUBLE), 0.0) AS total_units,
+           coalesce(CAST(total_spend AS DOUBLE), 0.0) AS total_spend,
+           coalesce(CAST(average_order_value AS DOUBLE), 0.0) AS average_order_value,
+           coalesce(CAST(customer_lifetime_days AS DOUBLE), 0.0) AS customer_lifetime_days,
+           coalesce(CAST(recency_days AS DOUBLE), 0.0) AS recency_days
+    FROM features
+),
+model AS (
+    SELECT * FROM segment_models WHERE model_version = (SELECT max(model_version) FROM segment_models)
+),
+scaler AS (SELECT feature_mean AS m, feature_scale AS s FROM model LIMIT 1),
+z AS (
+    SELECT t.customer_id,
+           [CASE WHEN s[1] = 0 THEN 0.0 ELSE (t.age - m[1]) / s[1] END,
+            CASE WHEN s[2] = 0 THEN 0.0 ELSE (t.total_orders - m[2]) / s[2] END,
+            CASE WHEN s[3] = 0 THEN 0.0 ELSE (t.total_units - m[3]) / s[3] END,
+            CASE WHEN s[4] = 0 THEN 0.0 ELSE (t.total_spend - m[4]) / s[4] END,
+            CASE WHEN s[5] = 0 THEN 0.0 ELSE (t.average_order_value - m[5]) / s[5] END,
+            CASE WHEN s[6] = 0 THEN 0.0 ELSE (t.customer_lifetime_days - m[6]) / s[6] END,
+            CASE WHEN s[7] = 0 THEN 0.0 ELSE (t.recency_days - m[7]) / s[7] END] AS zv
+    FROM train t, scaler
+),
+dist AS (
+    SELECT z.customer_id, model.cluster_id, model.segment_label,
+           list_sum(list_transform(range(1, 8), lambda i: (zv[i] - centre[i]) * (zv[i] - centre[i]))) AS d2
+    FROM z, model
+),
+scored AS (
+    SELECT customer_id, cluster_id AS prediction, segment_label, d2 FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY d2, cluster_id) AS rn FROM dist)
+    WHERE rn = 1
+)
+"""
+CUSTOMER_FEATURES_SQL = FEATURE_CTES_SQL + "SELECT * FROM features"
+TRAINING_SET_SQL = FEATURE_CTES_SQL + "SELECT * FROM train"
+STANDARDIZED_FEATURES_SQL = FEATURE_CTES_SQL + r"""
+, stats AS (
+    SELECT avg(age) AS m1, stddev_pop(age) AS s1, avg(total_orders) AS m2, stddev_pop(total_orders) AS s2,
+           avg(total_units) AS m3, stddev_pop(total_units) AS s3, avg(total_spend) AS m4,
+           stddev_pop(total_spend) AS s4, avg(average_order_value) AS m5,
+           stddev_pop(average_order_value) AS s5, avg(customer_lifetime_days) AS m6,
+           stddev_pop(customer_lifetime_days) AS s6, avg(recency_days) AS m7, stddev_pop(recency_days) AS s7
+    FROM train
+)
+SELECT customer_id,
+       CASE WHEN s1 = 0 THEN 0.0 ELSE (age - m1) / s1 END AS age,
+       CASE WHEN s2 = 0 THEN 0.0 ELSE (total_orders - m2) / s2 END AS total_orders,
+       CASE WHEN s3 = 0 THEN 0.0 ELSE (total_units - m3) / s3 END AS total_units,
+       CASE WHEN s4 = 0 THEN 0.0 ELSE (total_spend - m4) / s4 END AS total_spend,
+       CASE WHEN s5 = 0 THEN 0.0 ELSE (average_order_value - m5) / s5 END AS average_order_value,
+       CASE WHEN s6 = 0 THEN 0.0 ELSE (customer_lifetime_days - m6) / s6 END AS customer_lifetime_days,
+       CASE WHEN s7 = 0 THEN 0.0 ELSE (recency_days - m7) / s7 END AS recency_days
+FROM train, stats
+"""
+SEGMENT_SCORING_SQL = FEATURE_CTES_SQL + "SELECT customer_id, prediction FROM scored"
+SCORING_COUNTS_SQL = FEATURE_CTES_SQL + r"""
+SELECT (SELECT max(model_version) FROM model) AS model_version, count(*) AS scored_rows,
+       count(*) FILTER (WHERE prediction IS NULL) AS failed_rows
+FROM scored
+"""
+CUSTOMER_SEGMENTS_SQL = FEATURE_CTES_SQL + r"""
+SELECT f.customer_id, s.prediction AS cluster_id, coalesce(s.segment_label, 'Unknown') AS customer_segment,
+       f.total_orders, f.total_spend, f.average_order_value, f.customer_lifetime_days, f.recency_days
+FROM scored s JOIN features f ON CAST(s.customer_id AS BIGINT) = f.customer_id
+"""
+CLUSTER_SIZES_SQL = FEATURE_CTES_SQL + r"""
+SELECT prediction AS cluster_id, count(*) AS customers FROM scored GROUP BY prediction ORDER BY cluster_id
+"""
+CLUSTER_PROFILE_SQL = FEATURE_CTES_SQL + r"""
+SELECT s.prediction AS cluster_id,
+       round_even(avg(CAST(f.age AS DOUBLE)), 2) AS age,
+       round_even(avg(CAST(f.total_orders AS DOUBLE)), 2) AS total_orders,
+       round_even(avg(CAST(f.total_units AS DOUBLE)), 2) AS total_units,
+       round_even(avg(f.total_spend), 2) AS total_spend,
+       round_even(avg(f.average_order_value), 2) AS average_order_value,
+       round_even(avg(CAST(f.customer_lifetime_days AS DOUBLE)), 2) AS customer_lifetime_days,
+       round_even(avg(CAST(f.recency_days AS DOUBLE)), 2) AS recency_days
+FROM scored s JOIN features f USING (customer_id)
+GROUP BY s.prediction ORDER BY cluster_id
+"""
+CLUSTERING_INERTIA_SQL = FEATURE_CTES_SQL + r"""
+SELECT (SELECT max(model_version) FROM model) AS model_version, sum(d2) AS inertia FROM scored
+"""
