@@ -26,21 +26,24 @@ EVENT_SCHEMA = (
 )
 
 
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(EVENT_TIEBREAK, na_position="last", kind="mergesort").head(1)
-    state.update((True,))
-    yield first[EVENT_COLUMNS]
-
-
 def dedup_event_stream(events: DataFrame) -> DataFrame:
     """Emit each event_id once, keeping its first copy."""
+    tiebreak = list(EVENT_TIEBREAK)
+    columns = list(EVENT_COLUMNS)
+
+    # Defined here so that it ships to the Python workers by value.
+    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.sort_values(tiebreak, na_position="last", kind="mergesort").head(1)
+        state.update((True,))
+        yield first[columns]
+
     return events.select(*EVENT_COLUMNS).groupBy("event_id").applyInPandasWithState(
-        _keep_first, outputStructType=EVENT_SCHEMA, stateStructType="seen boolean",
+        keep_first, outputStructType=EVENT_SCHEMA, stateStructType="seen boolean",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout,
     )
 

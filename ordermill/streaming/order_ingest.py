@@ -42,9 +42,9 @@ def _applied(spark: SparkSession, lake: str) -> set[str]:
     return {r["source_file"] for r in spark.read.parquet(path).select("source_file").distinct().collect()}
 
 
-def _log_applied(spark: SparkSession, lake: str, source_file: str, arrived_at, batch_id: int, outcome: str):
-    row = [(source_file, arrived_at, batch_id, outcome)]
-    df = spark.createDataFrame(row, "source_file string, arrived_at timestamp, batch_id bigint, outcome string")
+def _log_applied(spark: SparkSession, lake: str, rows: list[tuple]):
+    """Append (source_file, arrived_at, batch_id, outcome) rows in one write."""
+    df = spark.createDataFrame(rows, "source_file string, arrived_at timestamp, batch_id bigint, outcome string")
     df.coalesce(1).write.mode("append").parquet(f"{lake.rstrip('/')}/applied_files")
 
 
@@ -69,8 +69,8 @@ def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: s
         if not files:
             return []
         outcomes = apply_files(spark, rows, files, base, lake, on_merge)
-        for f in files:
-            _log_applied(spark, lake, f["source_file"], f["arrived_at"], batch_id, outcomes[f["source_file"]])
+        _log_applied(spark, lake, [(f["source_file"], f["arrived_at"], batch_id, outcomes[f["source_file"]])
+                                   for f in files])
         return [(f["source_file"], outcomes[f["source_file"]]) for f in files]
     finally:
         rows.unpersist()
