@@ -20,9 +20,10 @@ EVENT_TEXT_SCHEMA = (
     "event_id string, event_ts string, customer_id string, session_id string, event_type string, "
     "product_id string, device string, props string"
 )
-# Timestamps in event files keep microseconds.
+# Files follow RFC 4180: quotes inside a quoted field are doubled.  Timestamps in
+# event files keep microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false",
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false", "escape": "\"",
                "timestampFormat": TIMESTAMP_FORMAT}
 
 
