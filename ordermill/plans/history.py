@@ -25,8 +25,15 @@ from ordermill.sources.order_files import file_dates, readable_order_files, type
 
 
 def violations_by_day(t: ShopTables, loaded_at: dt.datetime) -> DataFrame:
-    """order_violations of every readable file at once, with its ``file_date``."""
-    typed = typed_order_files(t.order_files)
+    """order_violations of every readable file at once, with its ``file_date``.
+
+    Rows are hash-partitioned once on order_id.  That one shuffle serves the
+    per-day dedup (keyed by file_date, order_id), the merge of all days
+    (keyed by order_id, customer_id) and the first stage of distinct order
+    counts, since each of those keys contains order_id.  NULL order ids are
+    dropped before the shuffle, so they never pile up in one task.
+    """
+    typed = typed_order_files(t.order_files).filter(F.col("order_id").isNotNull()).repartition("order_id")
     clean = star.clean_orders(typed, by=["file_date"])
     return quality.tag_violations(star.order_fact_rows(clean, loaded_at))
 
