@@ -17,6 +17,7 @@ write commits (:mod:`ordermill.sinks.tables`).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -39,6 +40,8 @@ from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import order_file_of_day
 from ordermill.sources.snapshots import latest_snapshot_date
 
+log = logging.getLogger(__name__)
+
 FACT_SCHEMA = (
     "order_id bigint, customer_id bigint, product_id bigint, order_date date, quantity int, "
     "price double, discount double, gross_amount double, net_amount double, payment_method string, "
@@ -120,6 +123,8 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
         _write_load_log(spark, lake, report)
     finally:
         tagged.unpersist()
+    log.info("load %s: total %d, valid %d, rejected %d; sample %s", day, report.total_count,
+             report.valid_count, report.rejected_count, report.reject_sample)
     return report
 
 
@@ -228,8 +233,8 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     publish(seg.score(scoring_input, model), _lake(lake, "predictions"))
     predictions = read_current(spark, _lake(lake, "predictions"))
     counts = seg.scoring_counts(predictions, model.version).first()
-    if counts["failed_rows"]:
-        print(f"scoring: {counts['failed_rows']} of {counts['scored_rows']} rows got no prediction")
+    log.info("scoring with model %s: %d rows scored, %d without prediction", model.version,
+             counts["scored_rows"], counts["failed_rows"])
     segments_df = seg.customer_segments(predictions, read_current(spark, _lake(lake, "customer_features")),
                                         model.labels)
     publish(segments_df, _lake(lake, "customer_segments"))
@@ -238,3 +243,25 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
 
 def rule_counts_of(tagged: DataFrame) -> DataFrame:
     return quality.rule_counts(tagged, RULE_CODES)
+
+
+EVENT_SCHEMA = (
+    "event_id bigint, event_ts timestamp, customer_id bigint, session_id string, event_type string, "
+    "product_id bigint, device string, props string, source_file string"
+)
+
+
+def run_event_log_load(spark: SparkSession, tables, lake: str) -> DataFrame:
+    """Publish the deduplicated event log; an empty or missing log gives an empty table."""
+    from pyspark.errors import AnalysisException
+
+    from ordermill.operators.events import dedup_events
+
+    t = tables_of(spark, tables)
+    try:
+        events = t.event_log
+        events.schema
+    except AnalysisException:
+        events = spark.createDataFrame([], EVENT_SCHEMA)
+    publish(dedup_events(events), _lake(lake, "events"))
+    return read_current(spark, _lake(lake, "events"), EVENT_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from ordermill.plans.marts import MART_CTES_SQL, customer_360
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES
 from ordermill.sources.feeds import as_date
 
+log = logging.getLogger(__name__)
+
 
 def customer_features(spark: SparkSession, tables: Tables, e=None, as_of=None) -> DataFrame:
     """The seven features per customer of the 360 mart, NULLs kept.
@@ -114,10 +117,19 @@ def refit(features: DataFrame, model: SegmentModel, max_iter: int = 300) -> tupl
     return new, result.sizes
 
 
-def segment_model_refresh(spark: SparkSession, tables: Tables, e=None, v=None) -> DataFrame:
-    """Refitted centres of model ``v`` on current customers, with labels and sizes."""
+def segment_model_refresh(spark: SparkSession, tables: Tables, e=None, v=None, model_path: str | None = None
+                          ) -> DataFrame:
+    """Refitted centres of model ``v`` on current customers, with labels and sizes.
+
+    With ``model_path`` the refitted centres are saved there with ``v``'s
+    scaler and labels as a new model version.
+    """
     model = _model(spark, tables, v)
     new, sizes = refit(customer_features(spark, tables, e), model)
+    if model_path:
+        today = int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d"))
+        new.version = today if today > model.version else model.version + 1
+        save_model(spark, new, model_path)
     rows = [(cid, new.label_of(cid), c, n) for cid, c, n in zip(new.cluster_ids, new.centres, sizes)]
     return spark.createDataFrame(rows, "cluster_id int, segment_label string, centre array<double>, customers bigint")
 
@@ -176,16 +188,29 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Se
     return read_model(spark.read.parquet(path), version)
 
 
-def segment_training(spark: SparkSession, tables: Tables, e=None, as_of=None, model_path: str | None = None
-                     ) -> DataFrame:
+def training_report(train: DataFrame, model: SegmentModel) -> dict:
+    """Cluster sizes, cluster profile (raw means) and inertia of a trained model."""
+    scored = segments.score(train, model, keep=FEATURES)
+    return {
+        "sizes": {r["cluster_id"]: r["customers"] for r in segments.cluster_sizes(scored).collect()},
+        "profile": [r.asDict() for r in segments.cluster_profile(scored).collect()],
+        "inertia": segments.inertia(train, model).first()["inertia"],
+    }
+
+
+def segment_training(spark: SparkSession, tables: Tables, e=None, as_of=None, model_path: str | None = None,
+                     report: bool = False) -> DataFrame:
     """Train the three-segment model and return each customer's cluster and segment.
 
-    With ``model_path`` the model is saved there as well.
+    With ``model_path`` the model is saved there as well; with ``report``
+    the cluster sizes, profile and inertia are logged.
     """
     train = training_set(spark, tables, e, as_of)
     model = train_model(train)
     if model_path:
         save_model(spark, model, model_path)
+    if report:
+        log.info("segment model %s: %s", model.version, training_report(train, model))
     scored = segments.score(train, model)
     return scored.select(
         "customer_id",

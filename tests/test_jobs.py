@@ -64,3 +64,11 @@ def test_backfill_job_matches_history_and_merge_is_versioned(spark, scratch):
     run_backfill(spark, t, lake, "2026-01-04", loaded_at=STAMP)
     assert len(committed_versions(spark, os.path.join(lake, "fact_orders"))) == 2
     assert read_fact(spark, lake).count() == expected.count()
+
+
+def test_event_log_load_tolerates_a_missing_log(spark, scratch):
+    from ordermill.plans.jobs import run_event_log_load
+    from ordermill.sources.feeds import ShopTables
+
+    out = run_event_log_load(spark, ShopTables(spark, os.path.join(scratch, "nothing")), os.path.join(scratch, "lake"))
+    assert out.count() == 0
