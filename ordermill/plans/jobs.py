@@ -212,10 +212,10 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     day = run_date(t, d)
     log_path = _lake(lake, f"load_log/process_date={day}")
     try:
-        log = spark.read.parquet(log_path).first()
+        entry = spark.read.parquet(log_path).first()
     except Exception:
-        log = None
-    if log is None or log["outcome"] != "OK":
+        entry = None
+    if entry is None or entry["outcome"] != "OK":
         return None
     merge_into_fact(spark, lake, read_staging(spark, lake, day))
     fact = read_fact(spark, lake)
