@@ -29,7 +29,6 @@ EVENT_SCHEMA = (
 def dedup_event_stream(events: DataFrame) -> DataFrame:
     """Emit each event_id once, keeping its first copy."""
     tiebreak = list(EVENT_TIEBREAK)
-    columns = list(EVENT_COLUMNS)
 
     # Defined here so that it ships to the Python workers by value.
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -37,10 +36,12 @@ def dedup_event_stream(events: DataFrame) -> DataFrame:
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(tiebreak, na_position="last", kind="mergesort").head(1)
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(tiebreak, na_position="last", kind="mergesort").head(1)
         state.update((True,))
-        yield first[columns]
+        yield rows
 
     return events.select(*EVENT_COLUMNS).groupBy("event_id").applyInPandasWithState(
         keep_first, outputStructType=EVENT_SCHEMA, stateStructType="seen boolean",
