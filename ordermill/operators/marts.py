@@ -112,46 +112,43 @@ def customer_360(customers: DataFrame, fact: DataFrame) -> DataFrame:
 
 def mart_reconciliation(
     fact: DataFrame,
-    sales: DataFrame,
-    performance: DataFrame,
-    c360: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     process_date: dt.date,
 ) -> DataFrame:
     """One row: net totals of the fact and of each mart, and rows each mart leaves out.
 
-    Each input is reduced to (metric, value) pairs and all are folded by one
-    global aggregate over their union, so no input is joined to another.
+    The marts' totals are sums of per-group rounded net amounts, so the fact
+    is aggregated once with grouping sets by order date, by product and by
+    customer (one shuffle), each group flagged by whether its key is in the
+    dimension, and the groups are folded into one row.  The history is read
+    once instead of once per mart.
     """
-    def metric(df: DataFrame, name: str, value) -> DataFrame:
-        return df.select(F.lit(name).alias("metric"), value.cast("decimal(38,4)").alias("value"))
-
-    missing_product = fact.select("product_id").join(products.select("product_id"), "product_id", "left_anti")
-    missing_customer = fact.select("customer_id").join(customers.select("customer_id"), "customer_id",
-                                                       "left_anti")
-    parts = [
-        metric(fact, "fact_net", to_money("net_amount")),
-        metric(sales, "daily_net", to_money("net_sales")),
-        metric(performance, "product_net", to_money("net_sales")),
-        metric(c360, "customer_net", to_money("total_spend")),
-        metric(missing_product, "rows_without_product", F.lit(1)),
-        metric(missing_customer, "rows_without_customer", F.lit(1)),
-    ]
-    longform = parts[0]
-    for p in parts[1:]:
-        longform = longform.unionByName(p)
-
-    def total(name: str):
-        return F.sum(F.when(F.col("metric") == name, F.col("value")))
-
-    return longform.agg(
-        round_money(total("fact_net")).alias("fact_net"),
-        round_money(total("daily_net")).alias("daily_net"),
-        round_money(total("product_net")).alias("product_net"),
-        round_money(total("customer_net")).alias("customer_net"),
-        F.coalesce(total("rows_without_product").cast("bigint"), F.lit(0).cast("bigint")).alias(
+    known_p = products.select("product_id", F.lit(True).alias("__kp")).dropDuplicates(["product_id"])
+    known_c = customers.select("customer_id", F.lit(True).alias("__kc")).dropDuplicates(["customer_id"])
+    flagged = (
+        fact.select("order_date", "product_id", "customer_id", "net_amount")
+        .join(known_p, "product_id", "left")
+        .join(known_c, "customer_id", "left")
+    )
+    groups = flagged.groupingSets(
+        [["order_date"], ["product_id"], ["customer_id"]], "order_date", "product_id", "customer_id"
+    ).agg(
+        F.grouping_id().alias("gid"),
+        sum_money("net_amount").alias("net"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.coalesce("__kp", F.lit(False))).alias("kp"),
+        F.max(F.coalesce("__kc", F.lit(False))).alias("kc"),
+    )
+    by_date, by_product, by_customer = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6
+    rounded = F.round(F.col("net"), 2)
+    return groups.agg(
+        round_money(F.sum(F.when(by_date, F.col("net")))).alias("fact_net"),
+        round_money(F.sum(F.when(by_date, rounded))).alias("daily_net"),
+        round_money(F.sum(F.when(by_product & F.col("kp"), rounded))).alias("product_net"),
+        round_money(F.sum(F.when(by_customer & F.col("kc"), rounded))).alias("customer_net"),
+        F.coalesce(F.sum(F.when(by_product & ~F.col("kp"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
             "rows_without_product"),
-        F.coalesce(total("rows_without_customer").cast("bigint"), F.lit(0).cast("bigint")).alias(
+        F.coalesce(F.sum(F.when(by_customer & ~F.col("kc"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
             "rows_without_customer"),
     ).select(F.lit(process_date).alias("process_date"), "*")

@@ -27,7 +27,7 @@ def run_date(t: ShopTables, d: str | dt.date | None) -> dt.date:
     """``d`` as a date; by default the date of the latest delivered orders file."""
     if d is not None:
         return as_date(d)
-    latest = latest_file_date(t.order_files)
+    latest = t.scalar("latest_file_date", lambda: latest_file_date(t.order_files))
     if latest is None:
         raise LoadFailed(dt.date.min, "NO_ORDERS_FILE")
     return latest

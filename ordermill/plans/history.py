@@ -19,32 +19,39 @@ from ordermill.operators import quality, star
 from ordermill.operators.upsert import latest_per_key, upsert, upsert_actions as _upsert_actions
 from ordermill.plans.common import FEED_CTES_SQL, load_time, run_date, tables_of
 from ordermill.plans.day import Tables, staging_rows
-from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, RULE_CODES
+from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, ORDER_FEED_COLUMNS, RULE_CODES
 from ordermill.sources.feeds import ShopTables, as_date
-from ordermill.sources.order_files import file_dates, readable_order_files, typed_order_files
+from ordermill.sources.order_files import file_dates, readable_order_files, typed_orders
 
 
 def violations_by_day(t: ShopTables, loaded_at: dt.datetime) -> DataFrame:
     """order_violations of every readable file at once, with its ``file_date``.
 
-    Rows are hash-partitioned once on order_id.  That one shuffle serves the
-    per-day dedup (keyed by file_date, order_id), the merge of all days
-    (keyed by order_id, customer_id) and the first stage of distinct order
-    counts, since each of those keys contains order_id.  NULL order ids are
-    dropped before the shuffle, so they never pile up in one task.
+    Raw rows are hash-partitioned once on order_id, before the text is
+    parsed, so parsing runs at the shuffle's parallelism whatever the file
+    layout.  That one shuffle serves the per-day dedup (keyed by file_date,
+    order_id), the merge of all days (keyed by order_id, customer_id) and the
+    first stage of distinct order counts, since each of those keys contains
+    order_id.  NULL order ids are dropped before the shuffle, so they never
+    pile up in one task.
     """
-    typed = typed_order_files(t.order_files).filter(F.col("order_id").isNotNull()).repartition("order_id")
-    clean = star.clean_orders(typed, by=["file_date"])
+    raw = (readable_order_files(t.order_files).select(*ORDER_FEED_COLUMNS, "file_date")
+           .filter(F.col("order_id").isNotNull()).repartition("order_id"))
+    clean = star.clean_orders(typed_orders(raw), by=["file_date"])
     return quality.tag_violations(star.order_fact_rows(clean, loaded_at))
 
 
 def first_loadable_day(t: ShopTables) -> dt.date | None:
     """The first date with both a customer and a product snapshot on or before it."""
-    c = t.customer_snapshots.agg(F.min("snapshot_date").alias("d")).first()["d"]
-    p = t.product_snapshots.agg(F.min("snapshot_date").alias("d")).first()["d"]
-    if c is None or p is None:
-        return None
-    return max(c, p)
+    def compute():
+        firsts = (t.customer_snapshots.select(F.lit("c").alias("feed"), "snapshot_date")
+                  .unionByName(t.product_snapshots.select(F.lit("p").alias("feed"), "snapshot_date"))
+                  .groupBy("feed").agg(F.min("snapshot_date").alias("d")).collect())
+        found = {r["feed"]: r["d"] for r in firsts}
+        if found.get("c") is None or found.get("p") is None:
+            return None
+        return max(found["c"], found["p"])
+    return t.scalar("first_loadable_day", compute)
 
 
 def quality_counts_by_day(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -37,25 +37,11 @@ def customer_360(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
-    """Net totals of the fact and of each mart, and the fact rows each mart leaves out.
-
-    The fact appears in every branch of one plan; Spark reuses its shuffle,
-    so the history is computed once.
-    """
+    """Net totals of the fact and of each mart, and the fact rows each mart leaves out."""
     t = tables_of(spark, tables)
     day = run_date(t, e)
     fact = order_history(t, day, load_time())
-    customers = dim_customer(spark, t, day)
-    products = dim_product(spark, t, day)
-    return marts.mart_reconciliation(
-        fact,
-        marts.daily_sales(fact),
-        marts.product_performance(fact, products),
-        marts.customer_360(customers, fact),
-        customers,
-        products,
-        day,
-    )
+    return marts.mart_reconciliation(fact, dim_customer(spark, t, day), dim_product(spark, t, day), day)
 
 
 # Reference SQL (DuckDB) for the marts through the default run date.  Money is

@@ -35,6 +35,13 @@ class ShopTables:
     spark: SparkSession
     folder: str | None = None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    scalars: dict = field(default_factory=dict)
+
+    def scalar(self, key, compute):
+        """A small value derived from the tables (a date bound, say), computed once."""
+        if key not in self.scalars:
+            self.scalars[key] = compute()
+        return self.scalars[key]
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
