@@ -66,6 +66,13 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return shape_orders(raw)
 
 
+def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``events_*.csv`` file of a folder, in the ``event_log`` layout."""
+    raw = (spark.read.schema(EVENT_TEXT_SCHEMA).options(**CSV_OPTIONS)
+           .option("pathGlobFilter", "events_*.csv").csv(folder))
+    return shape_events(raw)
+
+
 def stream_order_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders files as a stream, in the ``order_files`` layout."""
     reader = (spark.readStream.schema(ORDER_TEXT_SCHEMA).options(**CSV_OPTIONS)

@@ -108,3 +108,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = rows(history.order_history(again, dt.date(2026, 1, 4), STAMP))
     assert a == b
 
+
+
+def test_customer_360_has_one_row_per_customer(spark):
+    from ordermill.plans import marts
+
+    c360 = marts.customer_360(spark, shop(spark), "2026-01-04")
+    assert c360.count() == c360.select("customer_id").distinct().count() == 3
+    never = {r["customer_id"]: (r["total_orders"], r["total_spend"]) for r in c360.collect()}
+    assert all(v[0] >= 0 for v in never.values())
