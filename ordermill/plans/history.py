@@ -69,6 +69,25 @@ def rule_counts_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     return counts.select(F.col("file_date").alias("process_date"), "rule", "row_count")
 
 
+def late_orders_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How late the valid orders of each file are: counts before, on and after the file's date.
+
+    Late rows (ordered days before their file) and early ones (dated after it)
+    are normal in the feed but shift daily sales after the fact; this
+    tracks them per file date, from the same validated rows the loads use.
+    """
+    t = tables_of(spark, tables)
+    valid = quality.valid_rows(violations_by_day(t, load_time()))
+    lag = F.datediff("file_date", "order_date")
+    return valid.groupBy(F.col("file_date").alias("process_date")).agg(
+        F.count(F.lit(1)).alias("valid_count"),
+        F.count_if(lag > 0).alias("late_count"),
+        F.count_if(lag == 0).alias("on_time_count"),
+        F.count_if(lag < 0).alias("early_count"),
+        F.max(lag).alias("max_days_late"),
+    )
+
+
 def _as_of_dates(days: DataFrame, snapshots: DataFrame, name: str) -> DataFrame:
     """For each ``process_date``, the greatest snapshot date on or before it.
 
@@ -273,3 +292,13 @@ SELECT s.order_id, s.customer_id,
                   OR s.payment_method IS DISTINCT FROM t.payment_method) END AS changed
 FROM source s LEFT JOIN target t ON s.order_id = t.order_id AND s.customer_id = t.customer_id
 """
+
+# How late each file's valid orders are, per file date.
+LATE_ORDERS_BY_DAY_SQL = FEED_CTES_SQL + r"""
+SELECT file_date AS process_date, count(*) AS valid_count,
+       count(*) FILTER (WHERE datediff('day', order_date, file_date) > 0) AS late_count,
+       count(*) FILTER (WHERE datediff('day', order_date, file_date) = 0) AS on_time_count,
+       count(*) FILTER (WHERE datediff('day', order_date, file_date) < 0) AS early_count,
+       CAST(max(datediff('day', order_date, file_date)) AS INTEGER) AS max_days_late
+FROM tagged WHERE rejection_reason = '' GROUP BY file_date
+"""

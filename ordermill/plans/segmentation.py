@@ -92,6 +92,33 @@ def clustering_inertia(spark: SparkSession, tables: Tables, e=None, v=None) -> D
     return segments.inertia(customer_features(spark, tables, e), model)
 
 
+def segment_assignment_changes(spark: SparkSession, tables: Tables, e=None, old=None, new=None) -> DataFrame:
+    """Each customer's cluster and segment under two model versions, and whether the segment changed.
+
+    ``new`` defaults to the newest version and ``old`` to the one before it.
+    Both models are applied in the same projection, so customers are read once.
+    """
+    t = tables_of(spark, tables)
+    versions = sorted((r["model_version"] for r in t.segment_models.select("model_version").distinct().collect()),
+                      reverse=True)
+    new_v = int(new) if new is not None else versions[0]
+    old_v = int(old) if old is not None else next((v for v in versions if v < new_v), new_v)
+    old_m, new_m = read_model(t.segment_models, old_v), read_model(t.segment_models, new_v)
+    f = customer_features(spark, t, e)
+    z_old, z_new = segments.z_columns(old_m), segments.z_columns(new_m)
+    p_old, _ = segments.nearest(z_old, old_m.cluster_ids, old_m.centres)
+    p_new, _ = segments.nearest(z_new, new_m.cluster_ids, new_m.centres)
+    scored = f.select("customer_id", p_old.alias("old_cluster"), p_new.alias("new_cluster"))
+    old_label = segments.label_column(F.col("old_cluster"), old_m.labels)
+    new_label = segments.label_column(F.col("new_cluster"), new_m.labels)
+    return scored.select(
+        "customer_id",
+        F.lit(old_v).cast("bigint").alias("old_version"), "old_cluster", old_label.alias("old_segment"),
+        F.lit(new_v).cast("bigint").alias("new_version"), "new_cluster", new_label.alias("new_segment"),
+        (old_label != new_label).alias("segment_changed"),
+    )
+
+
 def _points(features: DataFrame, model: SegmentModel) -> DataFrame:
     z = segments.z_columns(model)
     return features.select("customer_id", *[c.alias(f"z{i}") for i, c in enumerate(z)],
@@ -322,3 +349,39 @@ GROUP BY s.prediction ORDER BY cluster_id
 CLUSTERING_INERTIA_SQL = FEATURE_CTES_SQL + r"""
 SELECT (SELECT max(model_version) FROM model) AS model_version, sum(d2) AS inertia FROM scored
 """
+
+# Cluster and label of each customer under the previous and the newest model version.
+SEGMENT_ASSIGNMENT_CHANGES_SQL = FEATURE_CTES_SQL + r"""
+, old_model AS (
+    SELECT * FROM segment_models
+    WHERE model_version = (SELECT max(model_version) FROM segment_models
+                           WHERE model_version < (SELECT max(model_version) FROM segment_models))
+),
+old_scaler AS (SELECT feature_mean AS m, feature_scale AS s FROM old_model LIMIT 1),
+old_z AS (
+    SELECT t.customer_id,
+           [CASE WHEN s[1] = 0 THEN 0.0 ELSE (t.age - m[1]) / s[1] END,
+            CASE WHEN s[2] = 0 THEN 0.0 ELSE (t.total_orders - m[2]) / s[2] END,
+            CASE WHEN s[3] = 0 THEN 0.0 ELSE (t.total_units - m[3]) / s[3] END,
+            CASE WHEN s[4] = 0 THEN 0.0 ELSE (t.total_spend - m[4]) / s[4] END,
+            CASE WHEN s[5] = 0 THEN 0.0 ELSE (t.average_order_value - m[5]) / s[5] END,
+            CASE WHEN s[6] = 0 THEN 0.0 ELSE (t.customer_lifetime_days - m[6]) / s[6] END,
+            CASE WHEN s[7] = 0 THEN 0.0 ELSE (t.recency_days - m[7]) / s[7] END] AS zv
+    FROM train t, old_scaler
+),
+old_scored AS (
+    SELECT customer_id, cluster_id, segment_label FROM (
+        SELECT z.customer_id, o.cluster_id, o.segment_label,
+               row_number() OVER (PARTITION BY z.customer_id ORDER BY
+                   list_sum(list_transform(range(1, 8), lambda i: (zv[i] - centre[i]) * (zv[i] - centre[i]))),
+                   o.cluster_id) AS rn
+        FROM old_z z, old_model o)
+    WHERE rn = 1
+)
+SELECT n.customer_id,
+       (SELECT max(model_version) FROM old_model) AS old_version, o.cluster_id AS old_cluster,
+       o.segment_label AS old_segment,
+       (SELECT max(model_version) FROM model) AS new_version, n.prediction AS new_cluster,
+       n.segment_label AS new_segment, o.segment_label <> n.segment_label AS segment_changed
+FROM scored n JOIN old_scored o USING (customer_id)
+"""
