@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.operators.upsert import DuplicateKeyError, check_unique, upsert, upsert_actions
 from ordermill.plans import day, history
