@@ -99,7 +99,9 @@ def fit_kmeans(
     try:
         best = None
         for s in range(seed, seed + n_init):
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-9, featuresCol="__features").fit(vectors)
+            # A loose tolerance is enough to rank the starts: the best one is
+            # refined below until no point moves.
+            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-4, featuresCol="__features").fit(vectors)
             cost = model.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
