@@ -178,12 +178,15 @@ def quarantine_history(spark: SparkSession, tables: Tables, e=None, loaded_at=No
 
 
 def cross_customer_order_ids(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
-    """Order ids the fact holds under two or more customers, with those customers."""
-    fact = order_history_backfill(spark, tables, e)
-    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("customer_count"))
-    repeated = per_order.filter(F.col("customer_count") > 1)
-    ids = fact.select("order_id", "customer_id").join(repeated.select("order_id"), "order_id", "left_semi")
-    return ids.groupBy("order_id").agg(
+    """Order ids the fact holds under two or more customers, with those customers.
+
+    The history is already hash-partitioned on order_id, so counting rows
+    per order with a window and grouping the repeated ones adds no shuffle
+    and reads the history once; only repeated ids collect their customers.
+    """
+    fact = order_history_backfill(spark, tables, e).select("order_id", "customer_id")
+    counted = fact.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    return counted.filter(F.col("__n") > 1).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.sort_array(F.collect_list("customer_id")).alias("customer_ids"),
     )
