@@ -106,3 +106,17 @@ def test_event_stream_dedup_matches_batch(spark, scratch):
     assert [r[0] for r in got] == [1, 2, 3]
     assert got == expected
     assert got[1][4] == "SEARCH" and got[2][8] == "events_2026-01-02.csv"
+
+    # a restart picks up a later file: the resent event 1 is not emitted again, event 4 is
+    path = os.path.join(landing, "events_2026-01-04.csv")
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(["event_id", "event_ts", "customer_id", "session_id", "event_type", "product_id", "device",
+                    "props"])
+        w.writerow([1, "2026-01-01T09:00:00.000000Z", 5, "s1", "page_view", "", "web", "resent"])
+        w.writerow([4, "2026-01-04T09:00:00.000000Z", 8, "s4", "search", "", "android", ""])
+    os.utime(path, (1_700_000_000 + 600, 1_700_000_000 + 600))
+    start_event_dedup(spark, landing, out, os.path.join(scratch, "ck"), max_files_per_trigger=1).awaitTermination()
+    after = sorted(map(tuple, spark.read.parquet(out).collect()), key=lambda r: r[0])
+    assert [r[0] for r in after] == [1, 2, 3, 4]
+    assert after[:3] == got
