@@ -14,7 +14,7 @@ from ordermill.operators import segments
 from ordermill.operators.kmeans import fit_kmeans, lloyd, spend_order
 from ordermill.operators.segments import SegmentModel, read_model
 from ordermill.plans.common import run_date, tables_of
-from ordermill.plans.day import Tables
+from ordermill.plans.day import Tables, dim_customer
 from ordermill.plans.marts import MART_CTES_SQL, customer_360
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES
 from ordermill.sources.feeds import as_date
@@ -34,8 +34,16 @@ def customer_features(spark: SparkSession, tables: Tables, e=None, as_of=None) -
 
 
 def training_set(spark: SparkSession, tables: Tables, e=None, as_of=None) -> DataFrame:
-    """Features as doubles with NULLs replaced by 0."""
-    return feats.training_set(customer_features(spark, tables, e, as_of))
+    """Features as doubles with NULLs replaced by 0; fails when there is no customer.
+
+    There is one training row per customer of the dimension, so emptiness is
+    checked on the dimension (a snapshot read) rather than on the history.
+    """
+    t = tables_of(spark, tables)
+    day = run_date(t, e)
+    if dim_customer(spark, t, day).isEmpty():
+        raise RuntimeError(f"no customers to build training rows from for {day}")
+    return feats.training_set(customer_features(spark, t, day, as_of))
 
 
 def standardized_features(spark: SparkSession, tables: Tables, e=None, as_of=None) -> DataFrame:

@@ -92,3 +92,12 @@ def test_training_fails_without_enough_points(spark):
 def test_spend_order():
     assert spend_order({7: 10.0, 8: 30.0, 9: 20.0}) == {8: 1, 9: 0, 7: 2}
 
+
+
+def test_training_set_fails_without_customers(spark):
+    from ordermill.plans.segmentation import training_set
+    from tests.shop import shop
+
+    with pytest.raises(RuntimeError):
+        training_set(spark, shop(spark), "2025-12-31")
+    assert training_set(spark, shop(spark), "2026-01-04").count() == 3
