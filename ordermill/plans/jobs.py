@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from ordermill.operators import marts, quality
 from ordermill.operators import segments as seg
 from ordermill.operators.features import customer_features
-from ordermill.operators.upsert import check_unique, upsert
+from ordermill.operators.upsert import check_unique, latest_per_key, upsert
 from ordermill.plans import day as day_plans
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
-from ordermill.operators.upsert import latest_per_key
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
 from ordermill.sinks.tables import overwrite_partition, publish, read_current, write_rejects
@@ -51,6 +50,8 @@ FACT_SCHEMA = (
 
 @dataclass
 class LoadReport:
+    """What a daily load reports: its outcome, the day's counts and a reject preview."""
+
     process_date: dt.date
     outcome: str
     total_count: int = 0
