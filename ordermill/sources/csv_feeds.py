@@ -9,11 +9,16 @@ Spark's ``_metadata`` column.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.parse import parse_decimal, parse_iso_date, strip_space
 from ordermill.schemas import ORDER_FEED_COLUMNS
+from ordermill.sinks.tables import list_dir
+from ordermill.sources.feeds import as_date
 
 ORDER_TEXT_SCHEMA = ", ".join(f"{c} string" for c in ORDER_FEED_COLUMNS)
 EVENT_TEXT_SCHEMA = (
@@ -111,3 +116,30 @@ def read_snapshot_files(spark: SparkSession, folder: str, prefix: str, schema: s
     name = F.col("_metadata.file_name")
     date = parse_iso_date(F.regexp_extract(name, rf"^{prefix}_(\d{{4}}-\d{{2}}-\d{{2}})\.csv$", 1))
     return raw.select(*typed, date.alias("snapshot_date")).filter(F.col("snapshot_date").isNotNull())
+
+
+def snapshot_file_as_of(spark: SparkSession, folder: str, prefix: str, d) -> tuple[dt.date, str]:
+    """The newest ``<prefix>_YYYY-MM-DD.csv`` directly in ``folder`` dated on or before ``d``.
+
+    Only the folder listing is read.  Names must match exactly (a ``.csv.bak``
+    copy never qualifies); an impossible date in a matching name raises
+    ``ValueError``, and ``FileNotFoundError`` is raised when no file qualifies.
+    """
+    day = as_date(d)
+    pattern = re.compile(rf"{re.escape(prefix)}_(\d{{4}}-\d{{2}}-\d{{2}})\.csv")
+    dated = []
+    for name in list_dir(spark, folder):
+        m = pattern.fullmatch(name)
+        if m:
+            dated.append((dt.date.fromisoformat(m.group(1)), name))
+    eligible = [x for x in dated if x[0] <= day]
+    if not eligible:
+        raise FileNotFoundError(f"no {prefix} snapshot in {folder} dated on or before {day}")
+    chosen = max(eligible)
+    return chosen[0], f"{folder.rstrip('/')}/{chosen[1]}"
+
+
+def read_snapshot_as_of(spark: SparkSession, folder: str, prefix: str, d, schema: str) -> DataFrame:
+    """Read only the snapshot file a run for ``d`` uses, in the snapshot-table layout."""
+    _, path = snapshot_file_as_of(spark, folder, prefix, d)
+    return read_snapshot_files(spark, path, prefix, schema)

@@ -3,7 +3,15 @@ import datetime as dt
 import os
 
 from ordermill.plans import day, history
-from ordermill.sources.csv_feeds import read_event_files, read_order_files, read_snapshot_files
+import pytest
+
+from ordermill.sources.csv_feeds import (
+    read_event_files,
+    read_order_files,
+    read_snapshot_as_of,
+    read_snapshot_files,
+    snapshot_file_as_of,
+)
 from ordermill.sources.feeds import ShopTables
 from tests.shop import CUSTOMER_SNAPSHOTS, ORDER_FILES, PRODUCT_SNAPSHOTS, shop
 
@@ -63,3 +71,23 @@ def test_event_files(spark, scratch):
               [(1, "2026-01-01T10:00:00.000001Z", 5, "s1", "page_view", None, "web", '{"q":"a, \\"b\\""}')])
     rows = read_event_files(spark, folder).collect()
     assert rows[0]["props"] == '{"q":"a, \\"b\\""}' and rows[0]["event_ts"].microsecond == 1
+
+
+def test_snapshot_file_as_of_reads_only_the_chosen_file(spark, scratch):
+    folder = os.path.join(scratch, "snaps")
+    os.makedirs(folder)
+    header = ["customer_id", "name", "age", "city", "signup_date"]
+    write_csv(os.path.join(folder, "customers_2026-01-01.csv"), header, [(1, "Ana", 30, "Lisboa", "2025-01-01")])
+    write_csv(os.path.join(folder, "customers_2026-02-01.csv"), header, [(1, "Ana", 31, "Porto", "2025-01-01"),
+                                                                      (2, "Bo", "", "Oslo", "2025-02-01")])
+    write_csv(os.path.join(folder, "customers_2026-01-15.csv.bak"), header, [(9, "X", 1, "Y", "2025-01-01")])
+    schema = "customer_id bigint, name string, age int, city string, signup_date date"
+    assert snapshot_file_as_of(spark, folder, "customers", "2026-01-31")[0] == dt.date(2026, 1, 1)
+    rows = read_snapshot_as_of(spark, folder, "customers", "2026-03-01", schema).collect()
+    assert sorted((r["customer_id"], r["age"], r["snapshot_date"]) for r in rows) == [
+        (1, 31, dt.date(2026, 2, 1)), (2, None, dt.date(2026, 2, 1))]
+    with pytest.raises(FileNotFoundError):
+        snapshot_file_as_of(spark, folder, "customers", "2025-12-31")
+    write_csv(os.path.join(folder, "customers_2026-02-30.csv"), header, [])
+    with pytest.raises(ValueError):
+        snapshot_file_as_of(spark, folder, "customers", "2026-03-01")
