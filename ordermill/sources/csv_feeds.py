@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.parse import parse_decimal, parse_iso_date, strip_space
 from ordermill.schemas import ORDER_FEED_COLUMNS
-from ordermill.sinks.tables import list_dir
+from ordermill.sinks.tables import list_dir, path_exists
 from ordermill.sources.feeds import as_date
 
 ORDER_TEXT_SCHEMA = ", ".join(f"{c} string" for c in ORDER_FEED_COLUMNS)
@@ -71,6 +71,25 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return shape_orders(raw)
 
 
+def read_order_file(spark: SparkSession, folder: str, d) -> DataFrame:
+    """Exactly ``orders_<d>.csv`` of a folder, with no fallback to another day.
+
+    Empty (same columns) when the file has not arrived, so a daily load can
+    poll for it.
+    """
+    path = f"{folder.rstrip('/')}/orders_{as_date(d).isoformat()}.csv"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _ORDER_FILES_SCHEMA)
+    return shape_orders(spark.read.schema(ORDER_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path))
+
+
+_ORDER_FILES_SCHEMA = (
+    "order_id bigint, customer_id bigint, product_id bigint, order_date string, quantity string, "
+    "price string, discount string, payment_method string, source_file string, file_date date, "
+    "arrived_at timestamp"
+)
+
+
 def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``events_*.csv`` file of a folder, in the ``event_log`` layout."""
     raw = (spark.read.schema(EVENT_TEXT_SCHEMA).options(**CSV_OPTIONS)

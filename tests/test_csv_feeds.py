@@ -7,6 +7,7 @@ import pytest
 
 from ordermill.sources.csv_feeds import (
     read_event_files,
+    read_order_file,
     read_order_files,
     read_snapshot_as_of,
     read_snapshot_files,
@@ -60,6 +61,10 @@ def test_raw_csv_drops_give_the_same_results_as_tables(spark, scratch):
     b = sorted(map(tuple, history.order_history(shop(spark), dt.date(2026, 1, 4), stamp).select(cols).collect()))
     assert a == b
     assert day.dim_customer(spark, raw, "2026-01-02").count() == 2
+    one_day = read_order_file(spark, orders, "2026-01-02")
+    assert one_day.count() == 10 and {r[0] for r in one_day.select("source_file").distinct().collect()} == {
+        "orders_2026-01-02.csv"}
+    assert read_order_file(spark, orders, "2026-01-05").count() == 0
 
 
 def test_event_files(spark, scratch):
