@@ -34,7 +34,8 @@ from ordermill.plans import day as day_plans
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
-from ordermill.sinks.tables import overwrite_partition, publish, read_current, write_rejects
+from ordermill.sinks.tables import overwrite_partition, path_exists, publish, read_current, write_rejects
+from ordermill.sources.csv_feeds import read_order_file
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import order_file_of_day
 from ordermill.sources.snapshots import latest_snapshot_date
@@ -66,11 +67,18 @@ def _lake(lake: str, name: str) -> str:
 
 
 def wait_for_orders(t: ShopTables, day: dt.date, timeout_s: float = 3600, poll_s: float = 60,
-                    sleep: Callable[[float], None] = time.sleep) -> bool:
-    """Poll until the day's orders file is present, for at most ``timeout_s`` seconds."""
+                    sleep: Callable[[float], None] = time.sleep, orders_folder: str | None = None) -> bool:
+    """Poll until the day's orders file is present, for at most ``timeout_s`` seconds.
+
+    With ``orders_folder`` the landing folder is polled for ``orders_<day>.csv``;
+    otherwise the ``order_files`` table is checked for the day's rows.
+    """
     deadline = time.monotonic() + timeout_s
     while True:
-        if not order_file_of_day(t.order_files, day).isEmpty():
+        if orders_folder is not None:
+            if path_exists(t.spark, f"{orders_folder.rstrip('/')}/orders_{day.isoformat()}.csv"):
+                return True
+        elif not order_file_of_day(t.order_files, day).isEmpty():
             return True
         if time.monotonic() >= deadline:
             return False
@@ -84,9 +92,13 @@ def _write_load_log(spark: SparkSession, lake: str, report: LoadReport) -> None:
 
 
 def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float = 3600, poll_s: float = 60,
-                   loaded_at: dt.datetime | None = None) -> LoadReport:
+                   loaded_at: dt.datetime | None = None, orders_folder: str | None = None) -> LoadReport:
     """Load one process date into the lake.
 
+    With ``orders_folder`` the day's orders come from ``orders_<d>.csv`` in
+    that landing folder (read once it has arrived) instead of the
+    ``order_files`` table.
+
     Fails (``LoadFailed``) without writing when a snapshot is missing or the
     day's file does not arrive in time.  Otherwise always replaces the day's
     quarantine, then fails if no order is valid, and only then replaces both
@@ -100,10 +112,12 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
         report = LoadReport(day, "NO_SNAPSHOT", loaded_at=stamp)
         _write_load_log(spark, lake, report)
         raise LoadFailed(day, report.outcome)
-    if not wait_for_orders(t, day, wait_s, poll_s):
+    if not wait_for_orders(t, day, wait_s, poll_s, orders_folder=orders_folder):
         report = LoadReport(day, "NO_ORDERS_FILE", loaded_at=stamp)
         _write_load_log(spark, lake, report)
         raise LoadFailed(day, report.outcome)
+    if orders_folder is not None:
+        t = t.with_table("order_files", read_order_file(spark, orders_folder, day))
 
     tagged = day_plans.order_violations(spark, t, day, stamp).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -66,6 +66,17 @@ def test_raw_csv_drops_give_the_same_results_as_tables(spark, scratch):
         "orders_2026-01-02.csv"}
     assert read_order_file(spark, orders, "2026-01-05").count() == 0
 
+    from ordermill.plans.common import LoadFailed
+    from ordermill.plans.jobs import read_staging, run_daily_load
+
+    lake = os.path.join(scratch, "lake")
+    tables = shop(spark)  # snapshots from the tables, orders from the landing folder
+    report = run_daily_load(spark, tables, lake, "2026-01-02", wait_s=0, orders_folder=orders)
+    assert (report.valid_count, report.rejected_count) == (3, 5)
+    assert read_staging(spark, lake, "2026-01-02").count() == 3
+    with pytest.raises(LoadFailed):
+        run_daily_load(spark, tables, lake, "2026-01-05", wait_s=0.2, poll_s=0.1, orders_folder=orders)
+
 
 def test_event_files(spark, scratch):
     folder = os.path.join(scratch, "events")
