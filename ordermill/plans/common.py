@@ -33,6 +33,20 @@ def run_date(t: ShopTables, d: str | dt.date | None) -> dt.date:
     return latest
 
 
+def reuse(df):
+    """Materialize ``df`` once when it feeds several passes.
+
+    With a checkpoint folder set on the session (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``) the rows are checkpointed there: reliable
+    storage that survives executor loss and cuts the lineage.  Without one the
+    DataFrame is returned as is and each pass recomputes it.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return df.checkpoint(eager=True)
+    return df
+
+
 def load_time() -> dt.datetime:
     """One load stamp per run, fixed when the run starts."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

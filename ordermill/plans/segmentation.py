@@ -13,7 +13,7 @@ from ordermill.operators import features as feats
 from ordermill.operators import segments
 from ordermill.operators.kmeans import fit_kmeans, lloyd, spend_order
 from ordermill.operators.segments import SegmentModel, read_model
-from ordermill.plans.common import run_date, tables_of
+from ordermill.plans.common import reuse, run_date, tables_of
 from ordermill.plans.day import Tables, dim_customer
 from ordermill.plans.marts import MART_CTES_SQL, customer_360
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES
@@ -47,8 +47,12 @@ def training_set(spark: SparkSession, tables: Tables, e=None, as_of=None) -> Dat
 
 
 def standardized_features(spark: SparkSession, tables: Tables, e=None, as_of=None) -> DataFrame:
-    """Training features scaled to mean 0 and unit population variance."""
-    train = training_set(spark, tables, e, as_of)
+    """Training features scaled to mean 0 and unit population variance.
+
+    The training set feeds two passes (the statistics, then the scaling), so
+    it is materialized once when the session has a checkpoint folder.
+    """
+    train = reuse(training_set(spark, tables, e, as_of))
     means, scales = feats.feature_stats(train)
     return feats.standardize(train, means, scales)
 
