@@ -242,9 +242,11 @@ def segment_training(spark: SparkSession, tables: Tables, e=None, as_of=None, mo
     """Train the three-segment model and return each customer's cluster and segment.
 
     With ``model_path`` the model is saved there as well; with ``report``
-    the cluster sizes, profile and inertia are logged.
+    the cluster sizes, profile and inertia are logged.  The training set
+    feeds several passes, so it is materialized once when the session has a
+    checkpoint folder.
     """
-    train = training_set(spark, tables, e, as_of)
+    train = reuse(training_set(spark, tables, e, as_of))
     model = train_model(train)
     if model_path:
         save_model(spark, model, model_path)
