@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A decimal number: optional sign, digits, optional fraction.  Patterns end
+# in \z (the very end of the text): Java's $ would also accept a trailing
+# line terminator such as U+0085.
+DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_space(col: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (space, tab, line feed, vertical tab,
+    form feed, carriage return)."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+\z", "")
 
 
 def parse_iso_date(col: Column | str) -> Column:
