@@ -40,8 +40,6 @@ RULE_CODES = [
     "INVALID_PRICE",
     "DUPLICATE_ORDER_ID",
 ]
-# Extra codes of strict validation, after the seven above.
-STRICT_EXTRA_CODES = ["UNKNOWN_CUSTOMER_ID", "UNKNOWN_PRODUCT_ID"]
 
 REASON_SEPARATOR = ", "
 
@@ -74,6 +72,3 @@ DEFAULT_SEGMENT_LABELS = {
     2: "Emerging Customers",
 }
 UNKNOWN_SEGMENT = "Unknown"
-
-# Daily orders files are named exactly like this, with the date in ISO form.
-ORDER_FILE_PATTERN = r"^orders_(\d{4}-\d{2}-\d{2})\.csv$"
