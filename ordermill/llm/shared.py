@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,16 +13,33 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that driver and executors share.
 
-    The folder is the one that ``spark.checkpoint.dir`` (or the Spark context)
-    names.  Where neither does, checkpoints go below the session's warehouse,
-    which driver and executors share as well.
+    It is the one that ``spark.checkpoint.dir`` (or the Spark context) names.
+    Where neither does, it lies below the session's warehouse, which is shared as well.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = (df.sparkSession.conf.get("spark.checkpoint.dir", None)
-                  or df.sparkSession.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                                 or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def shared_files(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written as Parquet to a new shared folder, which goes when the block ends."""
+    spark = df.sparkSession
+    folder = f"{shared_folder(spark)}/{uuid.uuid4()}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
