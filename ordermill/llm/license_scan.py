@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.shared import read_table
+from ordermill.llm.words import words_of
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,10 @@ NOTICES = [
 ]
 CONTAINMENT = 0.8
 
-# Bytes of a UTF-8 text: words are digits, letters in lower case and all that is not ASCII.
-_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 BLOCKS = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("start", pa.int64()),
                              ("words", pa.int64()), ("containment", pa.float64())]))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_WORD_BYTES).split()
-
-
 class TemplateIndex:
     """Templates by the words that a matching block must hold one of."""
 

@@ -1,7 +1,8 @@
 import random
 import re
 
-from ordermill.llm.license_scan import NOTICES, PHRASES, Template, TemplateIndex, scan_licenses, words_of
+from ordermill.llm.license_scan import NOTICES, PHRASES, Template, TemplateIndex, scan_licenses
+from ordermill.llm.words import words_of
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 GPL = NOTICES[5].words
