@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.shared import materialize, read_table, shared_files
+from ordermill.llm.shared import join_groups, materialize, read_table, shared_files
 
 WHITE_SPACE = " \n\t\r\x0b\x0c"
 BUCKET_BYTES = 4 << 20
@@ -109,13 +109,8 @@ def exact_duplicates(documents: DataFrame, capacity: int = BUCKET_BYTES, hash_bi
     """
     with shared_files(index_entries(documents, hash_bits)) as index:
         groups = materialize(text_groups(index, capacity))
-        entries = index.select("doc_id", "hash", "sha")
-        rows = index.count()
-        # At most a thousand texts have a thousandth of all rows each; their copies need no shuffle.
-        frequent = F.broadcast(groups.filter(F.col("group_size") * 1000 > rows))
-        rest = entries.join(frequent, ["hash", "sha"], "left_anti")
-        matched = (entries.join(frequent, ["hash", "sha"])
-                   .unionByName(rest.join(groups.filter(F.col("group_size") * 1000 <= rows), ["hash", "sha"])))
+        matched = join_groups(index.select("doc_id", "hash", "sha"), groups, ["hash", "sha"], "group_size",
+                              index.count())
         return materialize(matched.select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("sha").alias("text_sha256")))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -43,3 +44,14 @@ def shared_files(df: DataFrame) -> Iterator[DataFrame]:
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
+    """Join rows to their groups, of which some may hold a large part of the ``total`` rows.
+
+    At most a thousand groups have a thousandth of all rows or more, as ``size``
+    says: those are broadcast, and their rows need no shuffle.
+    """
+    frequent = F.broadcast(groups.filter(F.col(size) * 1000 > total))
+    rest = groups.filter(F.col(size) * 1000 <= total)
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(rest, keys))
