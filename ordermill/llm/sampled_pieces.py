@@ -25,8 +25,8 @@ from ordermill.llm.shared import read_table
 # The vocabulary lists pieces by falling frequency but without weights: the piece of rank r weighs (r + 1) ** -SLOPE.
 SLOPE = 1.0
 # Characters sampled at a time, and characters of distinct words whose lattices are built at a time.
-BATCH_CHARS = 1 << 22
-LATTICE_CHARS = 1 << 18
+BATCH_CHARS = 1 << 20
+LATTICE_CHARS = 1 << 16
 # No piece spans a line break or leads up to a space, so the lattice falls apart there.
 WORD = re.compile("\n| +[^ \n]*|[^ \n]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
