@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_TYPE = "decimal(22,4)"
+# Room for amounts below 10 ** 22, and for the sum of ten billion of them.
+MONEY_TYPE = "decimal(26,4)"
 
 
 def to_money(col: Column | str) -> Column:

@@ -86,7 +86,8 @@ def fit_kmeans(
     The fit with the least within-cluster sum of squares is refined with
     :func:`lloyd` until no point moves, so every point ends at its nearest
     centre and every centre is the mean of its points.  Raises ``ValueError``
-    when there are fewer than ``k`` distinct points.
+    when there are fewer than ``k`` distinct points, and ``RuntimeError`` when
+    points still move after ``max_iter`` iterations.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -108,7 +109,10 @@ def fit_kmeans(
     finally:
         vectors.unpersist()
     centres = best[1]
-    return lloyd(points, columns, list(range(len(centres))), centres, max_iter=max_iter)
+    fitted = lloyd(points, columns, list(range(len(centres))), centres, max_iter=max_iter)
+    if not fitted.converged:
+        raise RuntimeError(f"k-means still moved points after {max_iter} iterations")
+    return fitted
 
 
 def spend_order(mean_spend: dict[int, float]) -> dict[int, int]:

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES, UNKNOWN_SEGMENT
 
-# A model larger than this many clusters is not a segmentation model.
-MAX_CLUSTERS = 1000
-
 
 @dataclass
 class SegmentModel:
@@ -53,13 +50,10 @@ def read_model(models: DataFrame, version: int | None = None) -> SegmentModel:
         models.filter(F.col("model_version") == F.lit(int(version)))
         .dropDuplicates(["model_version", "cluster_id"])
         .orderBy("cluster_id")
-        .limit(MAX_CLUSTERS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"unknown model version {version}")
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"model version {version} has more than {MAX_CLUSTERS} clusters")
     first = rows[0]
     return SegmentModel(
         version=int(version),

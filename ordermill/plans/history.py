@@ -58,8 +58,10 @@ def quality_counts_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     """quality_counts of every readable orders file, one row per file date."""
     t = tables_of(spark, tables)
     counts = quality.quality_counts(violations_by_day(t, load_time()), by=["file_date"])
-    return counts.select(F.col("file_date").alias("process_date"), "total_count", "valid_count",
-                         "rejected_count")
+    # A file whose order ids are all NULL has no order to count, but a row of zeros.
+    days = readable_order_files(t.order_files).select("file_date").distinct()
+    return days.join(counts, "file_date", "left").fillna(0).select(
+        F.col("file_date").alias("process_date"), "total_count", "valid_count", "rejected_count")
 
 
 def rule_counts_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -77,7 +79,9 @@ def late_orders_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     tracks them per file date, from the same validated rows the loads use.
     """
     t = tables_of(spark, tables)
-    valid = quality.valid_rows(violations_by_day(t, load_time()))
+    first = first_loadable_day(t)  # files before it never load, and so shift nothing
+    loaded = F.lit(False) if first is None else F.col("file_date") >= F.lit(first)
+    valid = quality.valid_rows(violations_by_day(t, load_time()).filter(loaded))
     lag = F.datediff("file_date", "order_date")
     return valid.groupBy(F.col("file_date").alias("process_date")).agg(
         F.count(F.lit(1)).alias("valid_count"),
@@ -220,10 +224,10 @@ def upsert_actions(spark: SparkSession, tables: Tables, a=None, b=None) -> DataF
 
 # Reference SQL (DuckDB) for the queries above, through the default run date.
 QUALITY_COUNTS_BY_DAY_SQL = FEED_CTES_SQL + r"""
-SELECT file_date AS process_date, count(*) AS total_count,
+SELECT file_date AS process_date, count(rejection_reason) AS total_count,
        count(*) FILTER (WHERE rejection_reason = '') AS valid_count,
        count(*) FILTER (WHERE rejection_reason <> '') AS rejected_count
-FROM tagged GROUP BY file_date
+FROM (SELECT DISTINCT file_date FROM readable) LEFT JOIN tagged USING (file_date) GROUP BY file_date
 """
 RULE_COUNTS_BY_DAY_SQL = FEED_CTES_SQL + r"""
 SELECT process_date, rule, count(*) AS row_count FROM (
@@ -303,5 +307,5 @@ SELECT file_date AS process_date, count(*) AS valid_count,
        count(*) FILTER (WHERE datediff('day', order_date, file_date) = 0) AS on_time_count,
        count(*) FILTER (WHERE datediff('day', order_date, file_date) < 0) AS early_count,
        CAST(max(datediff('day', order_date, file_date)) AS INTEGER) AS max_days_late
-FROM tagged WHERE rejection_reason = '' GROUP BY file_date
+FROM tagged WHERE rejection_reason = '' AND file_date >= (SELECT d FROM first_day) GROUP BY file_date
 """

@@ -34,7 +34,15 @@ from ordermill.plans import day as day_plans
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
-from ordermill.sinks.tables import overwrite_partition, path_exists, publish, read_current, write_rejects
+from ordermill.sinks.tables import (
+    QUARANTINE_OPTIONS,
+    list_dir,
+    overwrite_partition,
+    path_exists,
+    publish,
+    read_current,
+    write_rejects,
+)
 from ordermill.sources.csv_feeds import read_order_file
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import order_file_of_day
@@ -109,13 +117,9 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
     stamp = loaded_at or load_time()
     if latest_snapshot_date(t.customer_snapshots, day) is None or \
             latest_snapshot_date(t.product_snapshots, day) is None:
-        report = LoadReport(day, "NO_SNAPSHOT", loaded_at=stamp)
-        _write_load_log(spark, lake, report)
-        raise LoadFailed(day, report.outcome)
+        raise LoadFailed(day, "NO_SNAPSHOT")
     if not wait_for_orders(t, day, wait_s, poll_s, orders_folder=orders_folder):
-        report = LoadReport(day, "NO_ORDERS_FILE", loaded_at=stamp)
-        _write_load_log(spark, lake, report)
-        raise LoadFailed(day, report.outcome)
+        raise LoadFailed(day, "NO_ORDERS_FILE")
     if orders_folder is not None:
         t = t.with_table("order_files", read_order_file(spark, orders_folder, day))
 
@@ -128,9 +132,7 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
                             sample, stamp)
         write_rejects(rejected, _lake(lake, "quarantine"), day)
         if report.valid_count == 0:
-            report.outcome = "NO_VALID_ORDERS"
-            _write_load_log(spark, lake, report)
-            raise LoadFailed(day, report.outcome)
+            raise LoadFailed(day, "NO_VALID_ORDERS")
         publish(day_plans.dim_customer(spark, t, day), _lake(lake, "dim_customer"))
         publish(day_plans.dim_product(spark, t, day), _lake(lake, "dim_product"))
         overwrite_partition(quality.valid_rows(tagged).select(*FACT_COLUMNS),
@@ -163,6 +165,19 @@ def merge_into_fact(spark: SparkSession, lake: str, source: DataFrame) -> str:
     return publish(merged, _lake(lake, "fact_orders"))
 
 
+def clear_stale_rejects(tagged: DataFrame, quarantine: str) -> None:
+    """Empty the quarantine of processed days that have no rejects any more."""
+    spark = tagged.sparkSession
+    if not path_exists(spark, quarantine):
+        return
+    held = set(list_dir(spark, quarantine))
+    days = quality.quality_counts(tagged, by=["process_date"]).filter("rejected_count = 0").collect()
+    none = quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON).limit(0)
+    for row in days:
+        if f"process_date={row['process_date']}" in held:
+            write_rejects(none, quarantine, row["process_date"])
+
+
 def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Catch-up of every daily file through ``e`` into an empty fact, in one pass.
 
@@ -190,8 +205,9 @@ def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.d
             spark.conf.set(k, v)
         try:
             (quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")
-             .write.mode("overwrite").partitionBy("process_date").option("header", "true")
+             .write.mode("overwrite").partitionBy("process_date").options(**QUARANTINE_OPTIONS)
              .csv(_lake(lake, "quarantine")))
+            clear_stale_rejects(tagged, _lake(lake, "quarantine"))
             staged = quality.valid_rows(tagged)
             (staged.select(*FACT_COLUMNS, "process_date").write.mode("overwrite")
              .partitionBy("process_date").parquet(_lake(lake, "staging")))
@@ -226,10 +242,7 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     t = tables_of(spark, tables)
     day = run_date(t, d)
     log_path = _lake(lake, f"load_log/process_date={day}")
-    try:
-        entry = spark.read.parquet(log_path).first()
-    except Exception:
-        entry = None
+    entry = spark.read.parquet(log_path).first() if path_exists(spark, log_path) else None
     if entry is None or entry["outcome"] != "OK":
         return None
     merge_into_fact(spark, lake, read_staging(spark, lake, day))

@@ -81,10 +81,14 @@ def overwrite_partition(df: DataFrame, path: str, fmt: str = "parquet", **option
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
+# Rejects are kept as they came, with the spaces around a value.
+QUARANTINE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_rejects(rejected: DataFrame, quarantine_root: str, process_date) -> str:
     """Quarantine: header CSV under ``process_date=<d>``, replaced on every run, even when empty."""
     path = f"{quarantine_root.rstrip('/')}/process_date={process_date}"
-    overwrite_partition(rejected, path, fmt="csv", header="true")
+    overwrite_partition(rejected, path, fmt="csv", **QUARANTINE_OPTIONS)
     return path
 
 

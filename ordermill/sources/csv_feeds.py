@@ -30,13 +30,21 @@ EVENT_TEXT_SCHEMA = (
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "enforceSchema": "false", "escape": "\"",
                "timestampFormat": TIMESTAMP_FORMAT}
+# Names and event properties can hold line breaks, which ties a file to one task.
+# No field of an orders file can, so many tasks share a large one.
+ORDER_CSV_OPTIONS = CSV_OPTIONS | {"multiLine": "false"}
+
+
+def dated_name(prefix: str) -> str:
+    """Pattern of the names of dated files; its group is the date."""
+    return rf"{prefix}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv"
 
 
 def _file_columns(prefix: str) -> list:
     name = F.col("_metadata.file_name")
     return [
         name.alias("source_file"),
-        parse_iso_date(F.regexp_extract(name, rf"^{prefix}_(\d{{4}}-\d{{2}}-\d{{2}})\.csv\z", 1)).alias("file_date"),
+        parse_iso_date(F.regexp_extract(name, rf"^{dated_name(prefix)}\z", 1)).alias("file_date"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     ]
 
@@ -66,7 +74,7 @@ def shape_events(raw: DataFrame) -> DataFrame:
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``orders_*.csv`` file of a folder (backup copies such as ``.csv.bak`` are skipped)."""
-    raw = (spark.read.schema(ORDER_TEXT_SCHEMA).options(**CSV_OPTIONS)
+    raw = (spark.read.schema(ORDER_TEXT_SCHEMA).options(**ORDER_CSV_OPTIONS)
            .option("pathGlobFilter", "orders_*.csv").csv(folder))
     return shape_orders(raw)
 
@@ -80,7 +88,7 @@ def read_order_file(spark: SparkSession, folder: str, d) -> DataFrame:
     path = f"{folder.rstrip('/')}/orders_{as_date(d).isoformat()}.csv"
     if not path_exists(spark, path):
         return spark.createDataFrame([], _ORDER_FILES_SCHEMA)
-    return shape_orders(spark.read.schema(ORDER_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path))
+    return shape_orders(spark.read.schema(ORDER_TEXT_SCHEMA).options(**ORDER_CSV_OPTIONS).csv(path))
 
 
 _ORDER_FILES_SCHEMA = (
@@ -99,7 +107,7 @@ def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders files as a stream, in the ``order_files`` layout."""
-    reader = (spark.readStream.schema(ORDER_TEXT_SCHEMA).options(**CSV_OPTIONS)
+    reader = (spark.readStream.schema(ORDER_TEXT_SCHEMA).options(**ORDER_CSV_OPTIONS)
               .option("pathGlobFilter", "orders_*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -133,29 +141,23 @@ def read_snapshot_files(spark: SparkSession, folder: str, prefix: str, schema: s
         else:
             typed.append(strip_space(name).try_cast(kind).alias(name) if kind != "string" else F.col(name))
     name = F.col("_metadata.file_name")
-    date = parse_iso_date(F.regexp_extract(name, rf"^{prefix}_(\d{{4}}-\d{{2}}-\d{{2}})\.csv\z", 1))
+    date = parse_iso_date(F.regexp_extract(name, rf"^{dated_name(prefix)}\z", 1))
     return raw.select(*typed, date.alias("snapshot_date")).filter(F.col("snapshot_date").isNotNull())
 
 
 def snapshot_file_as_of(spark: SparkSession, folder: str, prefix: str, d) -> tuple[dt.date, str]:
-    """The newest ``<prefix>_YYYY-MM-DD.csv`` directly in ``folder`` dated on or before ``d``.
+    """Date and path of the snapshot that a run for ``d`` reads: the latest one not after ``d``.
 
-    Only the folder listing is read.  Names must match exactly (a ``.csv.bak``
-    copy never qualifies); an impossible date in a matching name raises
-    ``ValueError``, and ``FileNotFoundError`` is raised when no file qualifies.
+    The folder is listed, no file is opened.  Only whole names count, so backup
+    copies never do.  Fails with ``FileNotFoundError`` when every snapshot is
+    later than ``d``, and with ``ValueError`` when a name holds an impossible date.
     """
-    day = as_date(d)
-    pattern = re.compile(rf"{re.escape(prefix)}_(\d{{4}}-\d{{2}}-\d{{2}})\.csv")
-    dated = []
-    for name in list_dir(spark, folder):
-        m = pattern.fullmatch(name)
-        if m:
-            dated.append((dt.date.fromisoformat(m.group(1)), name))
-    eligible = [x for x in dated if x[0] <= day]
-    if not eligible:
-        raise FileNotFoundError(f"no {prefix} snapshot in {folder} dated on or before {day}")
-    chosen = max(eligible)
-    return chosen[0], f"{folder.rstrip('/')}/{chosen[1]}"
+    names = {name[len(prefix) + 1:-len(".csv")]: name for name in list_dir(spark, folder)
+             if re.fullmatch(dated_name(prefix), name)}
+    date = max((found for found in map(dt.date.fromisoformat, names) if found <= as_date(d)), default=None)
+    if date is None:
+        raise FileNotFoundError(f"{folder} has no {prefix} file for {as_date(d)}")
+    return date, f"{folder.rstrip('/')}/{names[date.isoformat()]}"
 
 
 def read_snapshot_as_of(spark: SparkSession, folder: str, prefix: str, d, schema: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ordermill.plans.common import load_time
 from ordermill.plans.history import first_loadable_day
 from ordermill.plans.jobs import merge_into_fact, read_fact
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, ORDER_FEED_COLUMNS
-from ordermill.sinks.tables import path_exists, publish
+from ordermill.sinks.tables import QUARANTINE_OPTIONS, path_exists, publish
 from ordermill.sources.csv_feeds import stream_order_files
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import is_readable, typed_orders
@@ -107,7 +107,7 @@ def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTab
         spark.conf.set(conf, "dynamic")
         try:
             (quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")
-             .write.mode("overwrite").partitionBy("process_date").option("header", "true")
+             .write.mode("overwrite").partitionBy("process_date").options(**QUARANTINE_OPTIONS)
              .csv(f"{lake.rstrip('/')}/quarantine"))
             valid = quality.valid_rows(tagged)
             (valid.select(*FACT_COLUMNS, "process_date").write.mode("overwrite")

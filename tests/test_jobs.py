@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import history
+from ordermill.plans import history, marts
 from ordermill.plans.common import LoadFailed
 from ordermill.plans.jobs import read_fact, read_staging, run_backfill, run_daily_load
 from ordermill.sinks.tables import committed_versions, read_current, read_rejects
@@ -38,6 +38,7 @@ def test_daily_load_failures(spark, scratch):
     with pytest.raises(LoadFailed) as no_file:
         run_daily_load(spark, t, lake, "2026-01-05", wait_s=0)
     assert no_file.value.outcome == "NO_ORDERS_FILE"
+    assert not os.path.exists(lake)
     bad = [r for r in ORDER_FILES if r[9] != dt.date(2026, 1, 4)] + [
         (500, None, 10, "2026-01-04", "1", "6.00", "0", "card", "orders_2026-01-04.csv", dt.date(2026, 1, 4),
          dt.datetime(2026, 1, 5))]
@@ -72,3 +73,30 @@ def test_event_log_load_tolerates_a_missing_log(spark, scratch):
 
     out = run_event_log_load(spark, ShopTables(spark, os.path.join(scratch, "nothing")), os.path.join(scratch, "lake"))
     assert out.count() == 0
+
+
+def order(order_id, customer_id, price="6.00", method="card", day=2):
+    date = dt.date(2026, 1, day)
+    return (order_id, customer_id, 10, str(date), "1", price, "0", method, f"orders_{date}.csv", date,
+            dt.datetime(2026, 1, day + 1))
+
+
+def test_rejects_keep_their_spaces_and_go_when_a_rerun_has_none(spark, scratch):
+    quarantine = os.path.join(scratch, "lake", "quarantine")
+    run_backfill(spark, shop(spark, [order(1, None, method=" CARD "), order(2, 1)]), os.path.join(scratch, "lake"))
+    assert [r.payment_method for r in read_rejects(spark, quarantine).collect()] == [" CARD "]
+    run_backfill(spark, shop(spark, [order(1, 1), order(2, 1)]), os.path.join(scratch, "lake"))
+    assert read_rejects(spark, quarantine).count() == 0
+
+
+def test_marts_count_a_huge_amount(spark):
+    t = shop(spark, [order(1, 1, price="10000000000000000000"), order(2, 1)])
+    assert [r.net_sales for r in marts.daily_sales(spark, t).collect()] == [1e19]
+    assert max(r.total_spend for r in marts.customer_360(spark, t).collect()) == 1e19
+    assert max(r.net_sales for r in marts.product_performance(spark, t).collect()) == 1e19
+
+
+def test_a_file_without_order_ids_has_a_row_of_zeros(spark):
+    t = shop(spark, [order(None, 1), order(2, 1, day=3)])
+    found = {r.process_date.day: tuple(r)[1:] for r in history.quality_counts_by_day(spark, t).collect()}
+    assert found == {2: (0, 0, 0), 3: (1, 1, 0)}
