@@ -25,7 +25,7 @@ TOPICS = {"legal": ["License", "license", "Copyright", "copyright"], "data": ["
 OTHER_TOPIC = "prose"
 BYTES_PER_TOKEN = 4
 # Fitting ends when no cell moves by more than this share, or after so many sweeps.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-2
 SWEEPS = 25
 
 
@@ -58,7 +58,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             for margin, target in targets.items():
                 scale = (fitted.groupBy(margin).agg(F.sum("taken").alias("sum")).join(target, margin)
                          .select(margin, F.try_divide("target", "sum").alias("scale")))
-                fitted = (fitted.join(scale, margin)
+                # Merged, as the driver would have to hold what is broadcast in every sweep.
+                fitted = (fitted.join(scale.hint("merge"), margin)
                           .withColumn("taken", F.least("tokens", F.col("taken") * F.coalesce("scale", F.lit(0.0))))
                           .drop("scale"))
             fitted = files.enter_context(shared_files(fitted))
