@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.shared import join_groups, materialize, read_table, shared_files
@@ -51,22 +51,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     A target that its cells cannot reach takes all they hold.
     """
+    columns = [*cells.columns, "taken"]
+    for margin, target in targets.items():
+        cells = cells.join(target.withColumnRenamed("target", f"{margin}_target"), margin)
     with ExitStack() as files:
         cells = files.enter_context(shared_files(cells.withColumn("taken", F.col("tokens").cast("double"))))
         for _ in range(SWEEPS):
             fitted = cells.withColumn("before", F.col("taken"))
-            for margin, target in targets.items():
-                scale = (fitted.groupBy(margin).agg(F.sum("taken").alias("sum")).join(target, margin)
-                         .select(margin, F.try_divide("target", "sum").alias("scale")))
-                # Merged, as the driver would have to hold what is broadcast in every sweep.
-                fitted = (fitted.join(scale.hint("merge"), margin)
-                          .withColumn("taken", F.least("tokens", F.col("taken") * F.coalesce("scale", F.lit(0.0))))
-                          .drop("scale"))
+            for margin in targets:
+                scale = F.try_divide(f"{margin}_target", F.sum("taken").over(Window.partitionBy(margin)))
+                fitted = fitted.withColumn(
+                    "taken", F.least("tokens", F.col("taken") * F.coalesce(scale, F.lit(0.0))))
             fitted = files.enter_context(shared_files(fitted))
             cells = fitted.drop("before")
             if fitted.filter(F.abs(F.col("taken") - F.col("before")) > TOLERANCE * F.col("tokens")).isEmpty():
                 break
-        return materialize(cells)
+        return materialize(cells.select(columns))
 
 
 def mix(documents: DataFrame, budget: float = BUDGET, seed: int = 0) -> DataFrame:
