@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import mean_money, round_money, sum_money, to_money
@@ -152,3 +152,22 @@ def mart_reconciliation(
         F.coalesce(F.sum(F.when(by_customer & ~F.col("kc"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
             "rows_without_customer"),
     ).select(F.lit(process_date).alias("process_date"), "*")
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Retention: customers by the month of their first order, and what they order in later months.
+
+    Customers' first dates are joined back rather than read through a window,
+    so that the rows of one very large customer can be split over tasks.
+    """
+    first = fact.groupBy("customer_id").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
+    months = F.months_between(F.trunc("order_date", "month"), "cohort_month").cast("int")
+    active = (fact.join(first, "customer_id").groupBy("cohort_month", months.alias("month_number")).agg(
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.count_distinct("order_id").alias("total_orders"),
+        round_money(sum_money("net_amount")).alias("net_sales")))
+    # All customers of a cohort are active in its first month.
+    everyone = F.max(F.when(F.col("month_number") == 0, F.col("active_customers")))
+    return active.select("cohort_month", "month_number",
+                         everyone.over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+                         "active_customers", "total_orders", "net_sales")

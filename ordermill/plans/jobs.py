@@ -7,6 +7,7 @@ Lake layout under ``lake``::
     dim_customer/, dim_product/    dimensions (versioned, replaced whole)
     fact_orders/                   the order fact (versioned, replaced by each merge)
     load_log/process_date=<d>/     outcome and counts of each day's load
+    events/, sessions/             the deduplicated event log and its browsing sessions
     daily_sales/, product_performance/, customer_360/,
     customer_features/, scoring_input/, predictions/, customer_segments/
 
@@ -32,6 +33,7 @@ from ordermill.operators.features import customer_features
 from ordermill.operators.upsert import check_unique, latest_per_key, upsert
 from ordermill.plans import day as day_plans
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
+from ordermill.plans.events import clickstream_sessions
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
 from ordermill.sinks.tables import (
@@ -289,3 +291,9 @@ def run_event_log_load(spark: SparkSession, tables, lake: str) -> DataFrame:
         events = spark.createDataFrame([], EVENT_SCHEMA)
     publish(dedup_events(events), _lake(lake, "events"))
     return read_current(spark, _lake(lake, "events"), EVENT_SCHEMA)
+
+
+def run_clickstream_sessions(spark: SparkSession, tables, lake: str) -> DataFrame:
+    """Publish one row per browsing session of the event log, replacing the sessions table."""
+    publish(clickstream_sessions(spark, tables), _lake(lake, "sessions"))
+    return read_current(spark, _lake(lake, "sessions"))

@@ -44,6 +44,12 @@ def mart_reconciliation(spark: SparkSession, tables: Tables, e=None) -> DataFram
     return marts.mart_reconciliation(fact, dim_customer(spark, t, day), dim_product(spark, t, day), day)
 
 
+def customer_cohorts(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
+    """Customer retention and spend by month of first order."""
+    t = tables_of(spark, tables)
+    return marts.customer_cohorts(order_history(t, run_date(t, e), load_time()))
+
+
 # Reference SQL (DuckDB) for the marts through the default run date.  Money is
 # summed as DECIMAL and rounded half away from zero; the mean is rounded with
 # integer arithmetic on units of 1/10000.
@@ -104,3 +110,17 @@ SELECT (SELECT d FROM run) AS process_date,
        (SELECT count(*) FROM history WHERE customer_id NOT IN (SELECT customer_id FROM dim_c))
            AS rows_without_customer
 """
+
+# Retention by month of first order.
+CUSTOMER_COHORTS_SQL = FEED_CTES_SQL + r"""
+, cohorts AS (
+    SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+    FROM history GROUP BY customer_id
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, order_date) AS INTEGER) AS month_number,
+       any_value(cohort_customers) AS cohort_customers, count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT order_id) AS total_orders,
+       CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS net_sales
+FROM history JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""

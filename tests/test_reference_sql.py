@@ -47,6 +47,8 @@ CASES = {
     "cluster_profile": (segmentation.cluster_profile, segmentation.CLUSTER_PROFILE_SQL),
     "clustering_inertia": (segmentation.clustering_inertia, segmentation.CLUSTERING_INERTIA_SQL),
     "event_log_load": (events.event_log_load, events.EVENT_LOG_LOAD_SQL),
+    "clickstream_sessions": (events.clickstream_sessions, events.CLICKSTREAM_SESSIONS_SQL),
+    "customer_cohorts": (marts.customer_cohorts, marts.CUSTOMER_COHORTS_SQL),
     "late_orders_by_day": (history.late_orders_by_day, history.LATE_ORDERS_BY_DAY_SQL),
     "segment_assignment_changes": (segmentation.segment_assignment_changes,
                                    segmentation.SEGMENT_ASSIGNMENT_CHANGES_SQL),
