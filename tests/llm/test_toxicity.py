@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ordermill.llm import toxicity
-from ordermill.llm.toxicity import document_toxicity, fit, score_documents
+from ordermill.llm.toxicity import document_toxicity, fit, score_documents, training_sample
 from tests.conftest import data_dir
 
 
@@ -27,6 +27,26 @@ def test_pairs_count_more_than_their_words():
     assert ((machine.scores(sets) > 0.5) == (labels > 0)).mean() > 0.99
 
 
+def test_words_that_are_neutral_alone_count_in_pairs():
+    # Made up: word 1 is toxic beside word 3 and word 2 without it, so that word 3 alone says nothing.
+    rng = np.random.default_rng(1)
+    sets = [np.flatnonzero(rng.random(12) < 0.4).astype(np.int32) for _ in range(4000)]
+    labels = np.array([float((1 if 3 in s else 2) in s) for s in sets])
+    machine = fit(sets[:3000], labels[:3000])
+    assert ((machine.scores(sets[3000:]) > 0.5) == (labels[3000:] > 0)).mean() > 0.98
+
+
+def test_rare_toxic_documents_are_in_the_sample(spark):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'' AS text", "if(id % 500 = 0, 'fr', 'en') AS lang")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 1000 = 0) AS toxic")
+    sample = training_sample(documents, labels, 400)
+    assert sample.filter("toxic = 1").count() == labels.filter(
+        (F.col("toxic") == 1) & ~toxicity.held_out(F.col("doc_id"))).count()
+    rows, stands_for = sample.agg(F.count("*"), F.sum("weight")).first()
+    assert 300 < rows < 500
+    assert 0.8 < stands_for / labels.filter(~toxicity.held_out(F.col("doc_id"))).count() < 1.2
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "LEAST_DEVIATION", 1.0)
     # Made up for the test: every text with the word "jerk" is labelled toxic.
