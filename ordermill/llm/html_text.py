@@ -32,13 +32,16 @@ BOILERPLATE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|adverts?|advertisement|adve
     |complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|login|menu|modal|nav|navbar|navigation|newsletter
     |notice|notices|pagination|popup|promo|promoted|recommended|related|replies|respond|share|sharing|sidebar|signup
     |social|sponsor|sponsored|subscribe|widget)(?![a-z])""", re.VERBOSE)
+# Words that only place such an element. With any other word, as in "has-sidebar", a name tells of something else.
+PLACE_NAMES = re.compile(r"""(?<![a-z])(?:area|bar|block|bottom|box|buttons|container|global|inner|left|links|list|main
+    |posts|primary|right|secondary|section|site|top|wrap|wrapper)(?![a-z])""", re.VERBOSE)
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story)(?![a-z])")
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Weights of the classifier. No text of an article outweighs a boilerplate element around it.
-IN_BOILERPLATE = -8.0
+# Weights of the classifier. No text outweighs a boilerplate element around it by itself, but its neighbours can help.
+IN_BOILERPLATE = -6.0
 IN_ARTICLE = 3.0
 OUTSIDE_ARTICLE = -3.0
 PAGE_HEADER = -4.0
@@ -51,10 +54,26 @@ ADJACENT = 0.4
 SAME_PARENT = 0.4
 
 
-@dataclass
+def is_boilerplate_name(name: str) -> bool:
+    rest, found = BOILERPLATE_NAMES.subn("", name)
+    return found > 0 and not re.search("[a-z]", PLACE_NAMES.sub("", rest))
+
+
+def is_article_name(name: str) -> bool:
+    return bool(ARTICLE_NAMES.search(name)) and not BOILERPLATE_NAMES.search(name)
+
+
+@dataclass(eq=False)
 class Element:
+    """An open or closed element. Being ``named`` like boilerplate is refuted if it holds most of the article."""
+
     tag: str
     number: int
+    outer: Element | None = None
+    named: bool = False
+    opens_article: bool = False
+    text: int = 0
+    article_text: int = 0
     unseen: bool = False
     boilerplate: bool = False
     article: bool = False
@@ -77,10 +96,11 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack = [Element("", 0)]
+        self.elements = self.stack[:]
         self.open = Counter()
         self.blocks: list[Block] = []
         self.texts: list[str] = []
-        self.linked, self.elements = 0, 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.texts).split())
@@ -89,6 +109,7 @@ class BlockParser(HTMLParser):
             parent = self.stack[max(self.stack.index(element) - 1, 0)]
             self.blocks.append(Block(text, self.linked, parent.number, element.tag in HEADINGS,
                                      self.stack[-1]))
+            self.stack[-1].text += len(text)
         self.texts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -97,24 +118,25 @@ class BlockParser(HTMLParser):
                 self.end_block()
             self.texts.append(" ")
             return
-        names = " ".join(value.lower() for name, value in attributes if name in ("class", "id", "role") and value)
+        names = " ".join(value.lower() for name, value in attributes if name in ("class", "id", "role") and value).split()
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes)
-        boilerplate = tag in BOILERPLATE_TAGS or hidden or bool(names and BOILERPLATE_NAMES.search(names))
-        article = tag in ARTICLE_TAGS or bool(names and ARTICLE_NAMES.search(names))
+        boilerplate = hidden or (tag in BOILERPLATE_TAGS and tag != "form")
+        named = tag == "form" or any(map(is_boilerplate_name, names))
+        article = any(map(is_article_name, names)) or (tag in ARTICLE_TAGS and not named)
         if tag in ("body", "html"):  # their names describe the page
-            boilerplate = article = False
-        if tag in BLOCK_TAGS or boilerplate or tag in UNSEEN_TAGS:
+            boilerplate = named = article = False
+        if tag in BLOCK_TAGS or boilerplate or named or tag in UNSEEN_TAGS:
             self.end_block()
         if tag in BLOCK_TAGS and self.open["p"]:
             self.close_element("p")
         if tag in ("li", "option", "td", "th", "tr", "dt", "dd") and self.stack[-1].tag == tag:
             self.close_element(tag)
         outer = self.stack[-1]
-        self.elements += 1
         self.stack.append(Element(
-            tag, self.elements, outer.unseen or tag in UNSEEN_TAGS, outer.boilerplate or boilerplate,
-            outer.article or article, outer.header or (tag == "header" and not outer.article),
-            outer.link or tag == "a"))
+            tag, len(self.elements), outer, named, article, unseen=outer.unseen or tag in UNSEEN_TAGS,
+            boilerplate=outer.boilerplate or boilerplate, article=outer.article or article,
+            header=outer.header or (tag == "header" and not outer.article), link=outer.link or tag == "a"))
+        self.elements.append(self.stack[-1])
         self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,7 +148,7 @@ class BlockParser(HTMLParser):
     def close_element(self, tag: str) -> None:
         at = max(i for i, element in enumerate(self.stack) if element.tag == tag) if self.stack[-1].tag != tag else -1
         inner = self.stack[at:]
-        if any(e.tag in BLOCK_TAGS or (e.boilerplate and not self.stack[at - 1].boilerplate) for e in inner):
+        if any(e.tag in BLOCK_TAGS or e.named or (e.boilerplate and not self.stack[at - 1].boilerplate) for e in inner):
             self.end_block()
         for element in inner:
             self.open[element.tag] -= 1
@@ -139,11 +161,29 @@ class BlockParser(HTMLParser):
                 self.linked += len(data)
 
 
+def judge_named(elements: list[Element]) -> None:
+    """Mark named elements, and all within them, as boilerplate unless they hold the article.
+
+    That is most of the text in articles or, on a page without any, most of all text.
+    """
+    for element in reversed(elements):
+        if element.opens_article and not element.boilerplate:
+            element.article_text = element.text
+        if element.outer:
+            element.outer.text += element.text
+            element.outer.article_text += element.article_text
+    page = elements[0]
+    for element in elements[1:]:
+        held, total = ((element.article_text, page.article_text) if page.article_text else (element.text, page.text))
+        element.boilerplate |= element.outer.boilerplate or (element.named and 2 * held <= total)
+
+
 def blocks_of(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
+    judge_named(parser.elements)
     return parser.blocks
 
 

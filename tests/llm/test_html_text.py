@@ -25,6 +25,24 @@ def test_pages_without_an_article_element():
     assert main_blocks(page) == ["Story", body, body]
 
 
+def test_names_that_only_mention_boilerplate_keep_the_article():
+    body = "This paragraph tells a story in many words, as the text of a page does, and ends after a while."
+    text, nav = f"<h1>Story</h1><p>{body}</p><p>{body}</p>", "<nav><a href=x>Home</a></nav>"
+    for page in (f'<article class="post category-social">{text}</article>', f'<div class="content has-sidebar">{text}</div>',
+                 f'<div class="no-sidebar">{text}</div>', f'<article class="tag-cookies">{text}</article>',
+                 f'<form id="aspnetForm">{nav}<div>{text}</div></form>', f"<form>{nav}<main>{text}</main></form>",
+                 f'<div class="sidebar">{nav}<article>{text}</article></div>'):
+        assert main_blocks(f"<body>{nav}{page}<footer>Imprint</footer></body>") == ["Story", body, body], page
+
+
+def test_long_comments_are_no_article():
+    body = "This paragraph tells a story in many words, as the text of a page does, and ends after a while."
+    comment = f'<article class="comment"><div class="comment-content"><p>{body}</p></div></article>'
+    comments = f'<div id="comments" class="comments-area">{comment * 9}</div>'
+    assert main_blocks(f"<article><p>{body}</p></article>{comments}") == [body]
+    assert main_blocks(f"<article><p>{body}</p>{comments}</article>") == [body]
+
+
 def test_odd_pages(spark):
     word = "word " * 50_000
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain"), (4, "u", f"<article><p>{word}"), (None, "u", "</p></b><p"),
