@@ -167,7 +167,7 @@ def with_found(texts: DataFrame, found: DataFrame, total: int, how: str = "inner
     slot = F.pmod("key", F.lit(SLOTS)).alias("slot")
     slots = F.broadcast(materialize(found.select(slot).distinct()))
     texts = texts.select("*", slot)
-    joined = join_groups(texts.join(slots, "slot", "left_semi"), found, KEY, "copies", total, how)
+    joined = join_groups(texts.join(slots, "slot", "left_semi"), found, KEY, "copies", total, how=how)
     if how == "left":
         joined = joined.unionByName(texts.join(slots, "slot", "left_anti"), allowMissingColumns=True)
     return joined.drop("slot", "copies")

@@ -46,14 +46,14 @@ def shared_files(df: DataFrame) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, total: int,
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, total: int, frequent: int = 1000,
                 how: str = "inner") -> DataFrame:
     """Join rows to their groups, of which some may hold a large part of the ``total`` rows.
 
     At most a thousand groups have a thousandth of all rows or more, as ``size``
-    says: those are broadcast, and their rows need no shuffle.  With ``how="left"``
-    rows without a group stay.
+    says: those are broadcast, and their rows need no shuffle.  ``frequent`` sets
+    another number than a thousand.  With ``how="left"`` rows without a group stay.
     """
-    frequent = F.broadcast(groups.filter(F.col(size) * 1000 > total))
-    rest = groups.filter(F.col(size) * 1000 <= total)
+    rest = groups.filter(F.col(size) * frequent <= total)
+    frequent = F.broadcast(groups.filter(F.col(size) * frequent > total))
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(rest, keys, how))
