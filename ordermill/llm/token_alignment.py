@@ -31,6 +31,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # No token of either kind of tokenizer spans the place before a space that follows anything but white space.
 CUT = re.compile(r"(?<=\S)(?= )")
 UNEVEN = re.compile(r"\s ")
+# Words that cannot be joined by spaces and then encoded as they are alone.
+APART = re.compile(rf"[ {SPACE}]|\s\Z|\A\Z")
 # Characters aligned at a time, units whose tokens are remembered, and tokens in a stretch that is aligned beside others.
 BATCH_CHARS = 1 << 20
 REMEMBERED = 400_000
@@ -68,7 +70,7 @@ def piece_bytes(processor: sentencepiece.SentencePieceProcessor, piece: int) ->
 
 
 class Tokenizers:
-    """Both tokenizers, and what is known of the tokens of single words."""
+    """Both tokenizers, and the tokens of words seen before: a word's number leads to its stretch of each ``tokens``."""
 
     def __init__(self, vocabulary: str, model: bytes):
         first = byte_level_tokens(vocabulary)
@@ -84,18 +86,56 @@ class Tokenizers:
         names = [f"{i}{mark}" for size, last in zip(self.sizes, "|;") for mark in ("," + last) for i in range(size)]
         self.names = np.array(names, "S").view(np.uint8).reshape(len(names), -1)
         self.name_lengths = np.array([*map(len, names)])
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.tokens = [np.zeros(0, np.int64)] * 2
+        self.counts = [np.zeros(0, np.int64)] * 2
+
+    def encode(self, text: str) -> list[np.ndarray]:
+        """The tokens of a text that is not empty, with a space before it; none if they have other bytes than it."""
+        ids = self.encoding.encode_ordinary(" " + text), self.processor.encode(text)
+        spelled = {b"".join(map(names.__getitem__, found)) for found, names in zip(ids, self.bytes)}
+        return [np.array(found if spelled == {b" " + text.encode()} else [], np.int64) for found in ids]
 
     def learn(self, words: set[str]) -> None:
-        """Remember the tokens of words, each with a space before it, or None if they have other bytes than the word."""
+        """Remember the tokens of words, each with a space before it; none for those with other bytes than the word."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [*words.difference(self.known)]
-        for word, second in zip(new, self.processor.encode(new, num_threads=1)):
-            tokens = self.encoding.encode_ordinary(" " + word), second if word else [self.processor.piece_to_id(SPACE)]
-            spelled = {b"".join(map(names.__getitem__, ids)) for ids, names in zip(tokens, self.bytes)}
-            self.known[word] = (tuple(np.array(ids, np.int32).tobytes() for ids in tokens)
-                                if spelled == {b" " + word.encode()} else None)
+            self.forget()
+        new = words.difference(self.known)
+        # Words that can stand side by side in one text are encoded at once.
+        single = [*filter(APART.search, new)]
+        joined = [*new.difference(single)]
+        text = " ".join(joined)
+        ids = self.encode(text) if joined else []
+        if joined and not len(ids[0]):
+            single, joined, ids = single + joined, [], []
+        found = [([side], [self.word_lengths(text, side, lengths)]) for side, lengths in zip(ids, self.lengths)]
+        found = found or [([], []), ([], [])]
+        for word in single:
+            pair = self.encode(word) if word else [np.array(self.encoding.encode_ordinary(" ")),
+                                                   np.array([self.processor.piece_to_id(SPACE)])]
+            for (tokens, counts), side in zip(found, pair):
+                tokens.append(side)
+                counts.append([len(side)])
+        self.known.update(zip(joined + single, range(len(self.known), len(self.known) + len(new))))
+        self.tokens = [np.concatenate([old, *tokens]) for old, (tokens, _) in zip(self.tokens, found)]
+        self.counts = [np.concatenate([old, *counts]) for old, (_, counts) in zip(self.counts, found)]
+
+    @staticmethod
+    def word_lengths(text: str, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How many of the tokens belong to each word of ``text``."""
+        spaces = np.flatnonzero(np.frombuffer((" " + text).encode(), np.uint8) == ord(" "))
+        return np.diff(np.append(np.searchsorted(lengths[tokens].cumsum(), spaces, "right"), len(tokens)))
+
+    def find(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """All tokens of the words, and how many each word has, for both tokenizers."""
+        self.learn(set(words))
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        counts = [held[numbers] for held in self.counts]
+        return [tokens[expand([(held.cumsum() - held)[numbers]], [count])]
+                for tokens, held, count in zip(self.tokens, self.counts, counts)], counts
 
 
 @cache
@@ -183,75 +223,65 @@ class Rows:
         self.tokenizers, self.counts = tokenizers, np.zeros((3, count), np.int64)
         self.groups: list[list[bytes]] = [[] for _ in range(count)]
         self.links: list[np.ndarray] = []
-
-    def add(self, rows: list[int], parts: list[list[str]]) -> None:
-        """Align parts of texts; parts of the same text come in order."""
-        self.tokenizers.learn(set().union(*parts))
-        known, sides = self.tokenizers.known, ([], [])
-        for part in parts:
-            for side, tokens in zip(sides, zip(*map(known.__getitem__, part))):
-                side.append(np.frombuffer(b"".join(tokens), np.int32))
-        if not rows:
-            return
-        ids = [np.concatenate(side).astype(np.int64) for side in sides]
+        self.misspelled = np.zeros(count, bool)
+
+    def add(self, rows: np.ndarray, parts: np.ndarray, words: list[str]) -> None:
+        """Align parts of texts: the row of each and its number of words; parts of the same text come in order."""
+        ids, counts = self.tokenizers.find(words)
+        part = np.repeat(np.arange(len(parts)), parts)
+        self.misspelled[rows[part[counts[0] == 0]]] = True
+        numbers = [np.bincount(part, count, len(parts)).astype(np.int64) for count in counts]
         firsts, links = align(*(length[tokens].cumsum() for length, tokens in zip(self.tokenizers.lengths, ids)))
         text, places = written_groups(ids, firsts, self.tokenizers)
-        ends = np.cumsum([len(tokens) for tokens in sides[0]])
-        begins = np.searchsorted(firsts[0], np.append(0, ends[:-1]))
-        places = np.append(places[begins], len(text)).tolist()
-        for row, start, end in zip(rows, places, places[1:]):
+        ends = numbers[0].cumsum()
+        begins = np.searchsorted(firsts[0], ends - numbers[0])
+        places = np.append(places, len(text))[np.append(begins, len(firsts[0]))].tolist()
+        for row, start, end in zip(rows.tolist(), places, places[1:]):
             self.groups[row].append(text[start:end])
-        numbers = [[*map(len, sides[0])], [*map(len, sides[1])], np.diff(np.append(begins, len(firsts[0])))]
-        for counts, number in zip(self.counts, numbers):
-            np.add.at(counts, rows, number)
-        row = np.array(rows)[np.searchsorted(ends, links[0], "right")]
-        width = self.tokenizers.sizes[1]
-        pair = ids[0][links[0]] * width + ids[1][links[1]]
-        self.links.append(np.stack(np.unique(row * (self.tokenizers.sizes[0] * width) + pair, return_counts=True)))
+        for total, number in zip(self.counts, (*numbers, np.diff(np.append(begins, len(firsts[0]))))):
+            np.add.at(total, rows, number)
+        row = rows[np.searchsorted(ends, links[0], "right")]
+        pair = ids[0][links[0]] * self.tokenizers.sizes[1] + ids[1][links[1]]
+        self.links.append(np.stack(np.unique(row * np.prod(self.tokenizers.sizes) + pair, return_counts=True)))
 
     def array(self) -> pa.Array:
+        """The gathered alignments; empty ones for texts of which a word is spelled otherwise."""
         pairs, times = np.concatenate([np.zeros((2, 0), np.int64), *self.links], 1)
         if len(self.links) > 1:
             pairs, inverse = np.unique(pairs, return_inverse=True)
             times = np.bincount(inverse, times, len(pairs))
-        width = self.tokenizers.sizes[1]
-        row, pair = np.divmod(pairs, self.tokenizers.sizes[0] * width)
+        row, pair = np.divmod(pairs, np.prod(self.tokenizers.sizes))
+        if self.misspelled.any():
+            right = ~self.misspelled[row]
+            row, pair, times = row[right], pair[right], times[right]
+            self.counts[:, self.misspelled] = 0
         ends = np.searchsorted(row, np.arange(len(self.groups) + 1)).astype(np.int32)
         links = pa.StructArray.from_arrays(
-            [pa.array(column.astype(np.int32)) for column in (*np.divmod(pair, width), times)], ["a", "b", "times"])
-        groups = pa.array([b"".join(parts)[:-1].decode() for parts in self.groups], pa.string())
+            [pa.array(column.astype(np.int32)) for column in (*np.divmod(pair, self.tokenizers.sizes[1]), times)],
+            ["a", "b", "times"])
+        groups = pa.array(["" if wrong else b"".join(parts)[:-1].decode()
+                           for parts, wrong in zip(self.groups, self.misspelled)], pa.string())
         return pa.StructArray.from_arrays([*map(pa.array, self.counts), groups, pa.ListArray.from_arrays(ends, links)],
                                           ["n_a", "n_b", "n_groups", "groups", "links"])
 
 
-def batches(texts: list[str | None], tokenizers: Tokenizers, size: int) -> Iterator[tuple[list[int], list[list[str]]]]:
-    """Words of the texts, and the row of each list of them, in batches of about ``size`` characters.
-
-    Texts that one of the tokenizers spells otherwise are left out.
-    """
-    rows, parts, held = [], [], 0
-    for row, text in enumerate(texts):
+def batches(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+    """Words of the texts in batches of about ``size`` characters, with the row and the number of words of each part."""
+    rows, parts, batch, held = [], [], [], 0
+    for row, text in enumerate(texts.to_pylist()):
         words = words_of(text) if text else []
-        if len(text or "") > size:
-            # A long text may not go half: look at all its words first.
-            chunks = [words[i:i + size // 8] for i in range(0, len(words), size // 8)]
-        else:
-            chunks = [words] if words else []
-        if not all(spelled(chunk, tokenizers) for chunk in chunks):
-            continue
-        for chunk in chunks:
+        share = len(words) if len(text or "") <= size else max(1, len(words) * size // len(text))
+        for start in range(0, len(words), share or 1):
+            part = words[start:start + share]
             rows.append(row)
-            parts.append(chunk)
-            held += sum(map(len, chunk)) + len(chunk)
+            parts.append(len(part))
+            batch += part
+            held += len(text) * len(part) // len(words)
             if held >= size:
-                yield rows, parts
-                rows, parts, held = [], [], 0
-    yield rows, parts
-
-
-def spelled(words: list[str], tokenizers: Tokenizers) -> bool:
-    tokenizers.learn(set(words))
-    return None not in map(tokenizers.known.__getitem__, words)
+                yield np.array(rows), np.array(parts), batch
+                rows, parts, batch, held = [], [], [], 0
+    if batch:
+        yield np.array(rows), np.array(parts), batch
 
 
 def aligner(vocabulary: str, model: bytes, size: int = BATCH_CHARS) -> Callable[[pa.Array], pa.Array]:
@@ -259,7 +289,7 @@ def aligner(vocabulary: str, model: bytes, size: int = BATCH_CHARS) -> Callable[
     def aligned(texts: pa.Array) -> pa.Array:
         tokenizers = tokenizers_of(vocabulary, model)
         rows = Rows(len(texts), tokenizers)
-        for batch in batches(texts.to_pylist(), tokenizers, size):
+        for batch in batches(texts, size):
             rows.add(*batch)
         return rows.array()
 
