@@ -104,9 +104,10 @@ def build_lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
     starts = np.append(0, (lengths + 1).cumsum()[:-1]).astype(np.int64)
     characters = codes("\n" + "\n".join(words))
     place = np.arange(len(characters)) - np.repeat(starts, lengths + 1)
-    piece = np.full((len(characters), vocabulary.longest), -1, np.int64)
+    longest = min(vocabulary.longest, lengths[0])
+    piece = np.full((len(characters), longest), -1, np.int64)
     weight = np.full(piece.shape, -np.inf)
-    for length, hashes in enumerate(substring_hashes(characters, min(vocabulary.longest, len(characters))), 1):
+    for length, hashes in enumerate(substring_hashes(characters, longest), 1):
         at, ids = vocabulary.find(hashes)
         end = at + length - 1
         inside = place[end] >= length
@@ -117,9 +118,9 @@ def build_lattices(words: list[str], vocabulary: Vocabulary) -> Lattices:
     piece[odd, 0] = characters[odd].astype(np.int64) + vocabulary.size
     weight[odd, 0] = written * vocabulary.log_weight[-1]
     sums = np.zeros(len(characters))
-    for step in range(1, lengths.max(initial=0) + 1):
+    for step in range(1, lengths[0] + 1):
         at = starts[:np.searchsorted(-lengths, -step, "right")] + step
-        reach = min(step, vocabulary.longest)
+        reach = min(step, longest)
         paths = sums[at[:, None] - np.arange(1, reach + 1)] + weight[at, :reach]
         top = paths.max(1)
         shares = np.exp(paths - top[:, None]).cumsum(1)
@@ -140,7 +141,8 @@ def lattices_of(words: list[str], vocabulary: Vocabulary) -> Lattices:
         if held >= LATTICE_CHARS:
             built.append(build_lattices(batch, vocabulary))
             batch, held = [], 0
-    built.append(build_lattices(batch, vocabulary))
+    if batch:
+        built.append(build_lattices(batch, vocabulary))
     places = np.append(0, np.cumsum([len(part.first) - 1 for part in built]))
     edges = np.append(0, np.cumsum([len(part.share) for part in built]))
     return Lattices(np.concatenate([part.ends + n for part, n in zip(built, places)]),
@@ -193,6 +195,14 @@ def with_bytes(pieces: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -
     return out, np.bincount(owner, lengths, len(counts)).astype(np.int64)
 
 
+def words_of(text: str) -> list[str]:
+    """What ``WORD`` finds in a text with its leading space; without a pattern where no spaces come together."""
+    text = " " + text
+    if "  " in text or "\0" in text:
+        return WORD.findall(text)
+    return [*filter(None, text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0"))]
+
+
 def chunks(text: str, size: int) -> Iterator[list[str]]:
     """The words of a text with its leading space, some at a time."""
     found, held = [], 0
@@ -202,7 +212,7 @@ def chunks(text: str, size: int) -> Iterator[list[str]]:
         if held >= size:
             yield found
             found, held = [], 0
-    yield found if len(text) > size else WORD.findall(" " + text)
+    yield found if len(text) > size else words_of(text)
 
 
 def encoder(model: bytes):
@@ -214,6 +224,8 @@ def encoder(model: bytes):
             words, rows, places = [], [], []
 
             def flush() -> None:
+                if not words:
+                    return
                 distinct = sorted(set(words), key=len, reverse=True)
                 number = dict(zip(distinct, range(len(distinct))))
                 lattices = lattices_of(distinct, vocabulary)
@@ -238,7 +250,8 @@ def encoder(model: bytes):
                         flush()
                         held = 0
             flush()
-            yield pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), np.concatenate(pieces))
+            yield pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32),
+                                           np.concatenate([np.zeros(0, np.int32), *pieces]))
 
     return encode
 

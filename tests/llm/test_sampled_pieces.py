@@ -38,6 +38,21 @@ def test_batches_do_not_change_the_draws(model, monkeypatch):
     assert next(encoder(model)(iter([columns]))).equals(whole)
 
 
+def test_batches_without_words(model, monkeypatch):
+    # The last text fills the batch exactly, with the space before it.
+    monkeypatch.setattr(module, "BATCH_CHARS", 6)
+    monkeypatch.setattr(module, "LATTICE_CHARS", 6)
+    for texts in ([], [""], [None, ""], ["", "12345", ""], ["12345"], ["", "12 45 12 45 12 45"]):
+        keys = pa.array(range(len(texts)), pa.int64())
+        found = next(encoder(model)(iter([(pa.array(texts, pa.string()), keys)]))).to_pylist()
+        assert [bool(pieces) for pieces in found] == [bool(text) for text in texts]
+
+
+@pytest.mark.parametrize("text", [text or "" for text in TEXTS] + ["a\nb c\n\nd \n e", "\n a", "a\0 b"])
+def test_words_with_and_without_the_pattern(text):
+    assert module.words_of(text) == module.WORD.findall(" " + text)
+
+
 def test_segmentations_are_drawn_by_their_weight(model):
     vocabulary, n = Vocabulary(model), 20_000
     ids = {text.decode(): i for i, text in vocabulary.text.items() if i >= 259}
