@@ -21,7 +21,7 @@ one's end:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import reduce
 from hashlib import blake2b
@@ -143,7 +143,7 @@ def identified_blocks(size: int, length: int, whole_text: bool):
     return F.arrow_udf(all_blocks if whole_text else open_blocks, BLOCKS)
 
 
-def settle(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle(blocks: DataFrame, written: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Stretches of starts whose strings are all repeated, and the blocks to split further.
 
     Buckets are counted before anything is joined, so a passage that a large
@@ -151,15 +151,13 @@ def settle(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     one goes on, for others to be compared with.
     """
     total = blocks.count()
-    place = [*KEY, "anchor", "first", "last"]
-    wholes = materialize(blocks.groupBy("core", "whole").agg(
-        F.count("*").alias("places"), *(F.first(column).alias(column) for column in place)))
-    cores = materialize(wholes.groupBy("core").agg(F.sum("places").alias("near"),
-                                                   F.count_if(F.col("places") == 1).alias("single"))
-                        .filter("near > 1 AND single > 0"))
-    repeated = wholes.filter("places > 1").select("core", "whole", "places")
-    return (join_groups(blocks, repeated, ["core", "whole"], "places", total).select(*KEY, "first", "last"),
-            join_groups(wholes, cores, ["core"], "near", total).select(place))
+    wholes = written(blocks.groupBy("core", "whole").agg(F.count("*").alias("places")))
+    cores = written(wholes.groupBy("core").agg(F.sum("places").alias("near"),
+                                               F.count_if(F.col("places") == 1).alias("single")).filter("near > 1"))
+    shared = written(join_groups(wholes, cores, ["core"], "near", total).drop("near"))
+    found = written(join_groups(blocks, shared, ["core", "whole"], "places", total))
+    return (found.filter("places > 1").select(*KEY, "first", "last"),
+            found.filter("single > 0").select(*KEY, "anchor", "first", "last", "whole").dropDuplicates(["whole"]))
 
 
 def with_found(texts: DataFrame, found: DataFrame, total: int, how: str = "inner") -> DataFrame:
@@ -204,18 +202,18 @@ def repeated_spans(texts: DataFrame, copies: DataFrame, length: int, total: int)
     width = length - 2 * margin(length) + 1
     found = []
     with ExitStack() as files:
+        def written(df: DataFrame) -> DataFrame:
+            return files.enter_context(shared_files(df))
+
         blocks = texts.select(*KEY, identified_blocks(width, length, True)("body").alias("blocks"))
         for size in (width, math.isqrt(width), 1):
             if found:
                 held = still.groupBy(KEY).agg(F.collect_set(F.struct("anchor", "first", "last")).alias("held"))
-                held = files.enter_context(shared_files(held.join(copies, KEY)))
                 # Of copies one is enough, as what they share has been found.
-                blocks = with_found(texts, held, total).select(
+                blocks = with_found(texts, written(held.join(copies, KEY)), total).select(
                     *KEY, identified_blocks(size, length, False)("body", "held").alias("blocks")).dropDuplicates(KEY)
-            blocks = files.enter_context(shared_files(blocks))
-            repeated, still = settle(blocks.select(*KEY, F.inline("blocks")))
-            found.append(materialize(repeated.select(
-                *KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end"))))
+            repeated, still = settle(written(blocks).select(*KEY, F.inline("blocks")), written)
+            found.append(repeated.select(*KEY, F.col("first").alias("start"), (F.col("last") + length).alias("end")))
         spans = reduce(DataFrame.unionByName, found).groupBy(KEY).agg(
             F.collect_set(F.struct("start", "end")).alias("spans"))
         return materialize(spans.join(copies, KEY).withColumn("spans", merged_spans("spans")))
