@@ -5,7 +5,8 @@ Lake layout under ``lake``::
     quarantine/process_date=<d>/   rejected orders with reasons, header CSV
     staging/process_date=<d>/      the day's valid orders, parquet
     dim_customer/, dim_product/    dimensions (versioned, replaced whole)
-    fact_orders/                   the order fact (versioned, replaced by each merge)
+    fact_orders/                   the order fact by month (versioned; a merge rewrites the months it touches)
+    withdrawn_files/               days whose orders file was withdrawn
     load_log/process_date=<d>/     outcome and counts of each day's load
     events/, sessions/             the deduplicated event log and its browsing sessions
     daily_sales/, product_performance/, customer_360/,
@@ -30,12 +31,12 @@ from pyspark.sql import functions as F
 from ordermill.operators import marts, quality
 from ordermill.operators import segments as seg
 from ordermill.operators.features import customer_features
-from ordermill.operators.upsert import check_unique, latest_per_key, upsert
 from ordermill.plans import day as day_plans
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
 from ordermill.plans.events import clickstream_sessions
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
-from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
+from ordermill.schemas import FACT_COLUMNS
+from ordermill.sinks.order_fact import FACT_SCHEMA, OrderFact, Version
 from ordermill.sinks.tables import (
     QUARANTINE_OPTIONS,
     list_dir,
@@ -46,19 +47,12 @@ from ordermill.sinks.tables import (
     write_rejects,
 )
 from ordermill.sources.csv_feeds import read_order_file
-from ordermill.sources.feeds import ShopTables
+from ordermill.sources.feeds import ShopTables, as_date
 from ordermill.sources.order_files import order_file_of_day
 from ordermill.sources.snapshots import latest_snapshot_date
 
 log = logging.getLogger(__name__)
 
-FACT_SCHEMA = (
-    "order_id bigint, customer_id bigint, product_id bigint, order_date date, quantity int, "
-    "price double, discount double, gross_amount double, net_amount double, payment_method string, "
-    "etl_loaded_at timestamp"
-)
-
-
 @dataclass
 class LoadReport:
     """What a daily load reports: its outcome, the day's counts and a reject preview."""
@@ -151,20 +145,28 @@ def read_staging(spark: SparkSession, lake: str, d) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(_lake(lake, f"staging/process_date={d}"))
 
 
+def order_fact(spark: SparkSession, lake: str) -> OrderFact:
+    return OrderFact(spark, _lake(lake, "fact_orders"))
+
+
 def read_fact(spark: SparkSession, lake: str) -> DataFrame:
     """The current order fact; empty when none has been published yet."""
-    return read_current(spark, _lake(lake, "fact_orders"), FACT_SCHEMA)
+    return order_fact(spark, lake).read()
 
 
-def merge_into_fact(spark: SparkSession, lake: str, source: DataFrame) -> str:
-    """Upsert ``source`` into the fact on (order_id, customer_id) and publish the result.
+def merge_into_fact(spark: SparkSession, lake: str, source: DataFrame, day: dt.date) -> Version:
+    """Upsert a day's rows into the fact on (order_id, customer_id); only the months they touch are rewritten.
 
-    Fails when the source holds a key pair twice.  The merged fact is written
-    to a new version and readers switch to it when the write commits.
+    Fails when the source holds a key pair twice.  Readers switch to the
+    merged fact when its manifest commits.
     """
-    check_unique(source, FACT_KEYS)
-    merged = upsert(read_fact(spark, lake), source.select(*FACT_COLUMNS), FACT_KEYS)
-    return publish(merged, _lake(lake, "fact_orders"))
+    return order_fact(spark, lake).merge(source.select(*FACT_COLUMNS, F.lit(day).alias("process_date")))
+
+
+def withdrawn_days(spark: SparkSession, lake: str) -> list[dt.date]:
+    """Days whose orders file was withdrawn; catch-up runs leave them out."""
+    names = list_dir(spark, _lake(lake, "withdrawn_files"))
+    return sorted(dt.date.fromisoformat(name.partition("=")[2]) for name in names if name.startswith("process_date="))
 
 
 def clear_stale_rejects(tagged: DataFrame, quarantine: str) -> None:
@@ -180,9 +182,14 @@ def clear_stale_rejects(tagged: DataFrame, quarantine: str) -> None:
             write_rejects(none, quarantine, row["process_date"])
 
 
-def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.datetime | None = None) -> DataFrame:
+def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.datetime | None = None,
+                 since=None) -> DataFrame:
     """Catch-up of every daily file through ``e`` into an empty fact, in one pass.
 
+    With ``since`` only files from that day on are loaded, and merged into the
+    fact that earlier runs left: a stopped catch-up resumes at its first
+    unfinished day.  Withdrawn files are left out.
+
     Equivalent to running the daily load and merge for each date in order:
     each day's rejects go to its quarantine partition and its valid rows to
     its staging partition (loadable days only), every day's outcome goes to
@@ -199,6 +206,11 @@ def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.d
         tagged = tagged.filter(F.lit(False))
     else:
         tagged = tagged.filter(F.col("file_date") >= F.lit(first))
+    if since is not None:
+        tagged = tagged.filter(F.col("file_date") >= F.lit(as_date(since)))
+    withdrawn = withdrawn_days(spark, lake)
+    if withdrawn:
+        tagged = tagged.filter(~F.col("file_date").isin(withdrawn))
     tagged = tagged.withColumn("process_date", F.col("file_date")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dyn = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -214,6 +226,10 @@ def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.d
             (staged.select(*FACT_COLUMNS, "process_date").write.mode("overwrite")
              .partitionBy("process_date").parquet(_lake(lake, "staging")))
             gate = load_gate_by_day(spark, t).filter(F.col("process_date") <= F.lit(through))
+            if since is not None:
+                gate = gate.filter(F.col("process_date") >= F.lit(as_date(since)))
+            if withdrawn:
+                gate = gate.filter(~F.col("process_date").isin(withdrawn))
             (gate.select("process_date", "outcome", "valid_count").write.mode("overwrite")
              .partitionBy("process_date").parquet(_lake(lake, "load_log")))
         finally:
@@ -226,13 +242,22 @@ def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.d
         if last is not None:
             publish(day_plans.dim_customer(spark, t, last), _lake(lake, "dim_customer"))
             publish(day_plans.dim_product(spark, t, last), _lake(lake, "dim_product"))
-        fact = latest_per_key(staged, FACT_KEYS, [F.col("file_date").desc()]).select(*FACT_COLUMNS)
-        publish(fact, _lake(lake, "fact_orders"))
+        order_fact(spark, lake).merge(staged.select(*FACT_COLUMNS, "process_date"), fresh=since is None)
     finally:
         tagged.unpersist()
     return read_fact(spark, lake)
 
 
+def publish_marts(spark: SparkSession, lake: str) -> None:
+    """Replace the three marts by what the current fact and dimensions give."""
+    fact = read_fact(spark, lake)
+    customers = read_current(spark, _lake(lake, "dim_customer"))
+    products = read_current(spark, _lake(lake, "dim_product"))
+    publish(marts.daily_sales(fact), _lake(lake, "daily_sales"))
+    publish(marts.product_performance(fact, products), _lake(lake, "product_performance"))
+    publish(marts.customer_360(customers, fact), _lake(lake, "customer_360"))
+
+
 def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as_of=None) -> DataFrame:
     """After a successful load of ``d``: merge, rebuild the marts, score and label.
 
@@ -247,13 +272,8 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     entry = spark.read.parquet(log_path).first() if path_exists(spark, log_path) else None
     if entry is None or entry["outcome"] != "OK":
         return None
-    merge_into_fact(spark, lake, read_staging(spark, lake, day))
-    fact = read_fact(spark, lake)
-    customers = read_current(spark, _lake(lake, "dim_customer"))
-    products = read_current(spark, _lake(lake, "dim_product"))
-    publish(marts.daily_sales(fact), _lake(lake, "daily_sales"))
-    publish(marts.product_performance(fact, products), _lake(lake, "product_performance"))
-    publish(marts.customer_360(customers, fact), _lake(lake, "customer_360"))
+    merge_into_fact(spark, lake, read_staging(spark, lake, day), day)
+    publish_marts(spark, lake)
     ref = as_of or day + dt.timedelta(days=1)
     features = customer_features(read_current(spark, _lake(lake, "customer_360")), ref)
     publish(features, _lake(lake, "customer_features"))

@@ -35,6 +35,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_dir(spark, root):

@@ -128,7 +128,7 @@ def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTab
             source = source.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 before = read_fact(spark, lake)
-                merge_into_fact(spark, lake, source)
+                merge_into_fact(spark, lake, source, last_day)
                 if on_merge is not None:
                     on_merge(before, source, read_fact(spark, lake))
             finally:
