@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import round_money, sum_money
+from ordermill.functions.money import round_money, sum_huge, sum_money
 from ordermill.plans.common import load_time, reuse, run_date, tables_of
 from ordermill.plans.history import history_staging
 from ordermill.plans.jobs import FACT_SCHEMA, order_fact, publish_marts
@@ -76,9 +76,10 @@ def describe_versions(fact: OrderFact) -> DataFrame:
         return described.select(*columns, F.lit(None).cast("double").alias("fact_net"), "is_current")
     amounts = fact.spark.read.schema(FACT_SCHEMA).parquet(*(f"{fact.root}/{folder}" for folder in folders))
     folder = F.regexp_extract(F.input_file_name(), "(data/[^/]+/order_month=[^/]+)/", 1)
-    nets = amounts.groupBy(folder.alias("folder")).agg(sum_money("net_amount").alias("net"))
+    nets = amounts.groupBy(folder.alias("folder")).agg(
+        sum_money("net_amount").alias("net"), sum_huge("net_amount").alias("huge"))
     return (described.withColumn("folder", F.explode_outer("folders")).join(nets, "folder", "left")
-            .groupBy(*columns, "is_current").agg(round_money(F.sum("net")).alias("fact_net"))
+            .groupBy(*columns, "is_current").agg(round_money(F.sum("net"), F.sum("huge")).alias("fact_net"))
             .select(*columns, "fact_net", "is_current"))
 
 

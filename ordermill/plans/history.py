@@ -92,7 +92,7 @@ def late_orders_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def _as_of_dates(days: DataFrame, snapshots: DataFrame, name: str) -> DataFrame:
+def as_of_dates(days: DataFrame, snapshots: DataFrame, name: str) -> DataFrame:
     """For each ``process_date``, the greatest snapshot date on or before it.
 
     Days and distinct snapshot dates are both bounded by the calendar, so a
@@ -119,8 +119,8 @@ def load_gate_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
                 "has_file boolean, valid_count bigint, outcome string")
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("process_date"))
-    cust = _as_of_dates(days, t.customer_snapshots, "customer_snapshot_date")
-    prod = _as_of_dates(days, t.product_snapshots, "product_snapshot_date")
+    cust = as_of_dates(days, t.customer_snapshots, "customer_snapshot_date")
+    prod = as_of_dates(days, t.product_snapshots, "product_snapshot_date")
     files = dated.select(F.col("file_date").alias("process_date"), F.lit(True).alias("has_file"))
     valid = quality_counts_by_day(spark, t).select("process_date", "valid_count")
     out = (days.join(cust, "process_date", "left").join(prod, "process_date", "left")

@@ -8,6 +8,7 @@ Lake layout under ``lake``::
     fact_orders/                   the order fact by month (versioned; a merge rewrites the months it touches)
     withdrawn_files/               days whose orders file was withdrawn
     load_log/process_date=<d>/     outcome and counts of each day's load
+    models/model_version=<v>/      segmentation models trained here
     events/, sessions/             the deduplicated event log and its browsing sessions
     daily_sales/, product_performance/, customer_360/,
     customer_features/, scoring_input/, predictions/, customer_segments/
@@ -32,9 +33,11 @@ from ordermill.operators import marts, quality
 from ordermill.operators import segments as seg
 from ordermill.operators.features import customer_features
 from ordermill.plans import day as day_plans
+from ordermill.plans import segmentation
 from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
 from ordermill.plans.events import clickstream_sessions
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
+from ordermill.plans.segmentation import available_models
 from ordermill.schemas import FACT_COLUMNS
 from ordermill.sinks.order_fact import FACT_SCHEMA, OrderFact, Version
 from ordermill.sinks.tables import (
@@ -128,7 +131,10 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
                             sample, stamp)
         write_rejects(rejected, _lake(lake, "quarantine"), day)
         if report.valid_count == 0:
-            raise LoadFailed(day, "NO_VALID_ORDERS")
+            # An earlier load of the day no longer counts, so that no refresh runs on it.
+            report.outcome = "NO_VALID_ORDERS"
+            _write_load_log(spark, lake, report)
+            raise LoadFailed(day, report.outcome)
         publish(day_plans.dim_customer(spark, t, day), _lake(lake, "dim_customer"))
         publish(day_plans.dim_product(spark, t, day), _lake(lake, "dim_product"))
         overwrite_partition(quality.valid_rows(tagged).select(*FACT_COLUMNS),
@@ -276,9 +282,14 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     publish_marts(spark, lake)
     ref = as_of or day + dt.timedelta(days=1)
     features = customer_features(read_current(spark, _lake(lake, "customer_360")), ref)
+    model = seg.read_model(available_models(spark, t.segment_models, _lake(lake, "models")), v)
+    return publish_segments(spark, lake, features, model)
+
+
+def publish_segments(spark: SparkSession, lake: str, features: DataFrame, model: seg.SegmentModel) -> DataFrame:
+    """Score customers with a saved model; replace features, predictions and segments, and return the segments."""
     publish(features, _lake(lake, "customer_features"))
     publish(features, _lake(lake, "scoring_input"))
-    model = seg.read_model(t.segment_models, v)
     scoring_input = read_current(spark, _lake(lake, "scoring_input"))
     publish(seg.score(scoring_input, model), _lake(lake, "predictions"))
     predictions = read_current(spark, _lake(lake, "predictions"))
@@ -291,6 +302,30 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
     return read_current(spark, _lake(lake, "customer_segments"))
 
 
+def run_model_release(spark: SparkSession, tables, lake: str, a=None, b=None) -> DataFrame:
+    """Train a model on the customers of day ``a``, save it, and segment those of day ``b`` with the saved copy.
+
+    The model becomes the newest version below ``<lake>/models``, which later
+    refreshes score with.  Returns its clusters with their number of customers.
+    """
+    t = tables_of(spark, tables)
+    later = run_date(t, b)
+    earlier = as_date(a) if a is not None else later - dt.timedelta(days=1)
+    if earlier > later:
+        raise ValueError(f"the model of {earlier} cannot segment the customers of {later}")
+    path = _lake(lake, "models")
+    trained, _ = segmentation.train_and_release(spark, t, path, earlier)
+    model = segmentation.load_model(spark, path, trained.version)
+    publish_segments(spark, lake, segmentation.customer_features(spark, t, later), model)
+    held = {row["prediction"]: row["count"] for row in
+            read_current(spark, _lake(lake, "predictions")).groupBy("prediction").count().collect()}
+    rows = [(model.version, cluster, model.label_of(cluster), centre, model.means, model.scales, model.names,
+             held.get(cluster, 0)) for cluster, centre in zip(model.cluster_ids, model.centres)]
+    return spark.createDataFrame(rows, (
+        "model_version bigint, cluster_id int, segment_label string, centre array<double>, feature_mean array<double>, "
+        "feature_scale array<double>, feature_names array<string>, customers bigint"))
+
+
 EVENT_SCHEMA = (
     "event_id bigint, event_ts timestamp, customer_id bigint, session_id string, event_type string, "
     "product_id bigint, device string, props string, source_file string"

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions.ordering import first_per_key
 from ordermill.operators import marts
-from ordermill.plans.common import FEED_CTES_SQL, load_time, run_date, tables_of
+from ordermill.plans.common import FEED_CTES_SQL, load_time, reuse, run_date, tables_of
 from ordermill.plans.day import Tables, dim_customer, dim_product
-from ordermill.plans.history import order_history
+from ordermill.plans.history import as_of_dates, history_staging, order_history
+from ordermill.schemas import PRODUCT_COLUMNS
 
 
 def daily_sales(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
@@ -50,6 +53,40 @@ def customer_cohorts(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
     return marts.customer_cohorts(order_history(t, run_date(t, e), load_time()))
 
 
+def product_profit_by_month(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
+    """Monthly profit per product at the cost valid when each order was placed.
+
+    Orders dated after ``e`` take the costs that are valid on ``e``.
+    """
+    t = tables_of(spark, tables)
+    day = run_date(t, e)
+    # The history feeds the dates and the sums.
+    fact = reuse(order_history(t, day, load_time()).select("product_id", "order_date", "quantity", "net_amount"))
+    dates = fact.select("order_date").distinct()
+    known = dates.select(F.least("order_date", F.lit(day)).alias("process_date")).distinct()
+    as_of = as_of_dates(known, t.product_snapshots, "snapshot_date")
+    snapshots = dates.withColumn("process_date", F.least("order_date", F.lit(day))).join(
+        F.broadcast(as_of), "process_date").select("order_date", "snapshot_date")
+    costs = first_per_key(t.product_snapshots.select(*PRODUCT_COLUMNS, "snapshot_date").filter("product_id IS NOT NULL"),
+                          ["snapshot_date", "product_id"], PRODUCT_COLUMNS[1:])
+    return marts.product_profit_by_month(fact, costs.select("product_id", "snapshot_date", "cost"), snapshots)
+
+
+def also_bought(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
+    """Recommendations: the ten products whose buyers overlap most with each product's own."""
+    t = tables_of(spark, tables)
+    day = run_date(t, e)
+    bought = order_history(t, day, load_time()).select("customer_id", "product_id").distinct()
+    return marts.also_bought(reuse(bought), dim_product(spark, t, day))
+
+
+def daily_sales_changes(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
+    """How much each day's merge through ``e`` restated the sales of every order date."""
+    t = tables_of(spark, tables)
+    staged = history_staging(t, run_date(t, e), load_time())
+    return marts.sales_changes(staged.withColumnRenamed("file_date", "process_date"))
+
+
 # Reference SQL (DuckDB) for the marts through the default run date.  Money is
 # summed as DECIMAL and rounded half away from zero; the mean is rounded with
 # integer arithmetic on units of 1/10000.
@@ -124,3 +161,42 @@ SELECT cohort_month, CAST(datediff('month', cohort_month, order_date) AS INTEGER
        CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS net_sales
 FROM history JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
 """
+
+# Each order's cost comes from the catalogue of its date, or of the run date for later ones.
+PRODUCT_PROFIT_BY_MONTH_SQL = FEED_CTES_SQL + r"""
+, costs AS (
+    SELECT * FROM (
+        SELECT snapshot_date, product_id, cost, row_number() OVER (
+            PARTITION BY snapshot_date, product_id ORDER BY product_name NULLS LAST, category NULLS LAST,
+            subcategory NULLS LAST, price NULLS LAST, cost NULLS LAST) AS rn
+        FROM product_snapshots WHERE product_id IS NOT NULL)
+    WHERE rn = 1
+),
+costed AS (
+    SELECT h.*, c.cost FROM history h LEFT JOIN costs c ON c.product_id = h.product_id AND c.snapshot_date = (
+        SELECT max(snapshot_date) FROM product_snapshots
+        WHERE snapshot_date <= least(h.order_date, (SELECT d FROM run)))
+)
+SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(round(sum(CAST(net_amount AS DECIMAL(22,4))), 2) AS DOUBLE) AS net_sales,
+       CAST(round(sum(CAST(net_amount AS DECIMAL(22,4)) - quantity * CAST(cost AS DECIMAL(22,4))), 2) AS DOUBLE) AS profit,
+       count(*) - count(cost) AS uncosted_rows
+FROM costed GROUP BY 1, 2
+"""
+ALSO_BOUGHT_SQL = FEED_CTES_SQL + r"""
+, bought AS (SELECT DISTINCT customer_id, product_id FROM history WHERE product_id IN (SELECT product_id FROM dim_p)),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id, b.product_id AS related_product_id, count(*) AS shared_customers
+    FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2
+),
+rated AS (
+    SELECT p.*, shared_customers / CAST(x.n + y.n - shared_customers AS DOUBLE) AS similarity
+    FROM pairs p JOIN buyers x USING (product_id) JOIN buyers y ON y.product_id = related_product_id
+)
+SELECT product_id, CAST(position AS INTEGER) AS position, related_product_id, shared_customers, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_product_id) AS position
+    FROM rated)
+WHERE position <= 10
+"""

@@ -17,6 +17,7 @@ from ordermill.plans.common import reuse, run_date, tables_of
 from ordermill.plans.day import Tables, dim_customer
 from ordermill.plans.marts import MART_CTES_SQL, customer_360
 from ordermill.schemas import DEFAULT_SEGMENT_LABELS, FEATURES
+from ordermill.sinks.tables import claim, list_dir
 from ordermill.sources.feeds import as_date
 
 log = logging.getLogger(__name__)
@@ -156,19 +157,16 @@ def refit(features: DataFrame, model: SegmentModel, max_iter: int = 300) -> tupl
     return new, result.sizes
 
 
-def segment_model_refresh(spark: SparkSession, tables: Tables, e=None, v=None, model_path: str | None = None
-                          ) -> DataFrame:
+def segment_model_refresh(spark: SparkSession, tables: Tables, model_path: str, e=None, v=None) -> DataFrame:
     """Refitted centres of model ``v`` on current customers, with labels and sizes.
 
-    With ``model_path`` the refitted centres are saved there with ``v``'s
-    scaler and labels as a new model version.
+    They are saved to ``model_path`` with ``v``'s scaler and labels as a new
+    model version.
     """
-    model = _model(spark, tables, v)
-    new, sizes = refit(customer_features(spark, tables, e), model)
-    if model_path:
-        today = int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d"))
-        new.version = today if today > model.version else model.version + 1
-        save_model(spark, new, model_path)
+    t = tables_of(spark, tables)
+    model = _model(spark, t, v)
+    new, sizes = refit(customer_features(spark, t, e), model)
+    release_model(spark, new, model_path, t.segment_models)
     rows = [(cid, new.label_of(cid), c, n) for cid, c, n in zip(new.cluster_ids, new.centres, sizes)]
     return spark.createDataFrame(rows, "cluster_id int, segment_label string, centre array<double>, customers bigint")
 
@@ -212,16 +210,41 @@ def train_model(train: DataFrame, k: int = 3, seed: int = 42, n_init: int = 10,
 
 
 def save_model(spark: SparkSession, model: SegmentModel, path: str | None) -> str:
-    """Save scaler, centres and numbering together under ``path/model_version=<v>``."""
+    """Save scaler, centres and numbering together under ``path/model_version=<v>``; fails when the version exists."""
     if not path:
         raise ValueError("no model destination given")
     target = f"{path.rstrip('/')}/model_version={model.version}"
     rows = segments.model_rows(model)
     df = spark.createDataFrame(rows, segments.MODEL_SCHEMA).drop("model_version")
-    df.coalesce(1).write.mode("overwrite").parquet(target)
+    df.coalesce(1).write.mode("errorifexists").parquet(target)
     return target
 
 
+def release_model(spark: SparkSession, model: SegmentModel, path: str | None, models: DataFrame) -> SegmentModel:
+    """Save a model as the newest version, greater than all in ``models`` and all saved under ``path``.
+
+    Versions are dates written as numbers.  Where the day's number is taken the
+    next free one is claimed, so that two runs never share a version.
+    """
+    if not path:
+        raise ValueError("no model destination given")
+    saved = [int(name.partition("=")[2]) for name in list_dir(spark, path) if name.startswith("model_version=")]
+    known = max([*saved, models.agg(F.max("model_version")).first()[0] or 0])
+    version = max(known + 1, int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")))
+    while not claim(spark, f"{path.rstrip('/')}/_claimed/{version}"):
+        version += 1
+    model.version = version
+    save_model(spark, model, path)
+    return model
+
+
+def available_models(spark: SparkSession, delivered: DataFrame, path: str) -> DataFrame:
+    """The delivered models and those saved under ``path``."""
+    if not any(name.startswith("model_version=") for name in list_dir(spark, path)):
+        return delivered
+    return delivered.unionByName(spark.read.schema(segments.MODEL_SCHEMA).parquet(path))
+
+
 def load_model(spark: SparkSession, path: str, version: int | None = None) -> SegmentModel:
     """Load a model saved with :func:`save_model` (the newest version by default)."""
     return read_model(spark.read.parquet(path), version)
@@ -237,21 +260,25 @@ def training_report(train: DataFrame, model: SegmentModel) -> dict:
     }
 
 
-def segment_training(spark: SparkSession, tables: Tables, e=None, as_of=None, model_path: str | None = None,
-                     report: bool = False) -> DataFrame:
-    """Train the three-segment model and return each customer's cluster and segment.
+def train_and_release(spark: SparkSession, tables: Tables, model_path: str | None, e=None, as_of=None
+                      ) -> tuple[SegmentModel, DataFrame]:
+    """Train the three-segment model, save it as the newest version and report on it; also its training set.
 
-    With ``model_path`` the model is saved there as well; with ``report``
-    the cluster sizes, profile and inertia are logged.  The training set
-    feeds several passes, so it is materialized once when the session has a
-    checkpoint folder.
+    The training set feeds several passes, so it is materialized once when the
+    session has a checkpoint folder.
     """
-    train = reuse(training_set(spark, tables, e, as_of))
-    model = train_model(train)
-    if model_path:
-        save_model(spark, model, model_path)
-    if report:
-        log.info("segment model %s: %s", model.version, training_report(train, model))
+    if not model_path:
+        raise ValueError("no model destination given")
+    t = tables_of(spark, tables)
+    train = reuse(training_set(spark, t, e, as_of))
+    model = release_model(spark, train_model(train), model_path, t.segment_models)
+    log.info("segment model %s: %s", model.version, training_report(train, model))
+    return model, train
+
+
+def segment_training(spark: SparkSession, tables: Tables, model_path: str | None, e=None, as_of=None) -> DataFrame:
+    """Train the three-segment model, save it to ``model_path``, and return each customer's cluster and segment."""
+    model, train = train_and_release(spark, tables, model_path, e, as_of)
     scored = segments.score(train, model)
     return scored.select(
         "customer_id",

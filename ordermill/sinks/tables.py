@@ -35,6 +35,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that no other run has created; False when it is there already."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    return bool(fs.createNewFile(p))
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder; callers pass only folders that they wrote themselves."""
     fs, p = _fs(spark, path)

@@ -1,24 +1,22 @@
-"""Streaming dedup of the event log with per-event state in the checkpoint.
-
-Events are grouped by event_id with ``applyInPandasWithState``: the first
-time an id is seen, the first of its copies in that batch (by source_file,
-then event_ts and the other columns, NULLs last) is emitted and the id is
-remembered; later copies, however late, emit nothing.  State is never timed
-out, because any later file may resend an event.  The file sink appends
-each emitted event exactly once, and a restart resumes from the checkpoint.
+"""Dedup of the event log as its files arrive, keeping the first copy of each event.
+
+Each micro-batch is deduplicated like the whole log, and events whose id an
+earlier batch emitted are left out, however late their copies come.  A batch
+writes its own folder of the output, replacing what a stopped attempt left, so
+a restart neither loses nor repeats an event.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ordermill.schemas import EVENT_COLUMNS, EVENT_TIEBREAK
+from ordermill.operators.events import new_events
+from ordermill.schemas import EVENT_COLUMNS
+from ordermill.sinks.tables import list_dir
 from ordermill.sources.csv_feeds import stream_event_files
+from ordermill.streaming.deliveries import each_delivery, start
 
 EVENT_SCHEMA = (
     "event_id bigint, event_ts timestamp, customer_id bigint, session_id string, event_type string, "
@@ -26,34 +24,31 @@ EVENT_SCHEMA = (
 )
 
 
-def dedup_event_stream(events: DataFrame) -> DataFrame:
-    """Emit each event_id once, keeping its first copy."""
-    tiebreak = list(EVENT_TIEBREAK)
+def read_events(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The events emitted so far, or by batches before a certain one."""
+    if not any(name.startswith("batch_id=") for name in list_dir(spark, output)):
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    events = spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(output)
+    if before is not None:
+        events = events.filter(F.col("batch_id") < before)
+    return events.select(*EVENT_COLUMNS)
 
-    # Defined here so that it ships to the Python workers by value.
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(tiebreak, na_position="last", kind="mergesort").head(1)
-        state.update((True,))
-        yield rows
 
-    return events.select(*EVENT_COLUMNS).groupBy("event_id").applyInPandasWithState(
-        keep_first, outputStructType=EVENT_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def emit_new_events(batch: DataFrame, batch_id: int, output: str) -> None:
+    """Write the batch's events that no earlier batch emitted."""
+    emitted = read_events(batch.sparkSession, output, batch_id).select("event_id")
+    new_events(batch, emitted).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
 
 def start_event_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Stream ``events_*.csv`` files from ``landing`` and append unique events to ``output``."""
-    deduped = dedup_event_stream(stream_event_files(spark, landing, max_files_per_trigger))
-    writer = deduped.writeStream.format("parquet").option("path", output).option(
-        "checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Stream ``events_*.csv`` files from ``landing`` and add their new events to ``output``."""
+    stream = stream_event_files(spark, landing, max_files_per_trigger)
+    return start(stream, lambda batch, batch_id: emit_new_events(batch, batch_id, output), checkpoint, available_now)
+
+
+def start_delivered_event_dedup(deliveries: DataFrame, event_log: DataFrame, output: str, checkpoint: str,
+                                available_now: bool = True) -> StreamingQuery:
+    """The same for files that a stream of ``deliveries`` names and whose rows are in ``event_log``."""
+    return start(deliveries, each_delivery(event_log, lambda rows, batch_id: emit_new_events(rows, batch_id, output)),
+                 checkpoint, available_now)

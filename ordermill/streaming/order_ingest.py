@@ -23,16 +23,14 @@ from ordermill.operators.star import dim_customer, dim_product
 from ordermill.operators.upsert import latest_per_key
 from ordermill.plans.common import load_time
 from ordermill.plans.history import first_loadable_day
-from ordermill.plans.jobs import merge_into_fact, read_fact
+from ordermill.plans.jobs import merge_into_fact
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, ORDER_FEED_COLUMNS
 from ordermill.sinks.tables import QUARANTINE_OPTIONS, path_exists, publish
 from ordermill.sources.csv_feeds import stream_order_files
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import is_readable, typed_orders
 from ordermill.sources.snapshots import snapshot_as_of
-
-# Called after each merge with (fact before, merged source rows, fact after).
-MergeHook = Callable[[DataFrame, DataFrame, DataFrame], None]
+from ordermill.streaming.deliveries import each_delivery, start
 
 
 def _applied(spark: SparkSession, lake: str) -> set[str]:
@@ -48,8 +46,7 @@ def _log_applied(spark: SparkSession, lake: str, rows: list[tuple]):
     df.coalesce(1).write.mode("append").parquet(f"{lake.rstrip('/')}/applied_files")
 
 
-def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: str,
-                      on_merge: MergeHook | None = None) -> list[tuple[str, str]]:
+def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: str) -> list[tuple[str, str]]:
     """Apply the files of one micro-batch in arrival order; returns (file, outcome) pairs.
 
     Files are validated together, each file being its own day (dedup and
@@ -68,7 +65,7 @@ def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: s
                        key=lambda r: (r["arrived_at"], r["file_date"], r["source_file"]))
         if not files:
             return []
-        outcomes = apply_files(spark, rows, files, base, lake, on_merge)
+        outcomes = apply_files(spark, rows, files, base, lake)
         _log_applied(spark, lake, [(f["source_file"], f["arrived_at"], batch_id, outcomes[f["source_file"]])
                                    for f in files])
         return [(f["source_file"], outcomes[f["source_file"]]) for f in files]
@@ -76,11 +73,11 @@ def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: s
         rows.unpersist()
 
 
-def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTables, lake: str,
-                on_merge: MergeHook | None = None) -> dict[str, str]:
+def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTables, lake: str) -> dict[str, str]:
     """Load and merge the given files (already in application order)."""
     stamp = load_time()
-    first = first_loadable_day(base)
+    # A snapshot may have come since the last batch.
+    first = first_loadable_day(ShopTables(spark, base.folder, base.overrides))
     rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f["source_file"]), F.lit(i))])
     typed = typed_orders(rows.select(*ORDER_FEED_COLUMNS, "source_file", "file_date"))
     clean = star.clean_orders(typed, by=["source_file"])
@@ -125,38 +122,38 @@ def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTab
             publish(dim_product(snapshot_as_of(base.product_snapshots, last_day)),
                     f"{lake.rstrip('/')}/dim_product")
             source = latest_per_key(valid, FACT_KEYS, [F.col("__rank").desc()]).select(*FACT_COLUMNS)
-            source = source.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                before = read_fact(spark, lake)
-                merge_into_fact(spark, lake, source, last_day)
-                if on_merge is not None:
-                    on_merge(before, source, read_fact(spark, lake))
-            finally:
-                source.unpersist()
+            merge_into_fact(spark, lake, source, last_day)
         return outcomes
     finally:
         tagged.unpersist()
 
 
+def order_batches(base: ShopTables, lake: str, after_batch: Callable[[], None] | None
+                  ) -> Callable[[DataFrame, int], None]:
+    """Apply a batch, then call ``after_batch``: also when a replayed batch had been applied before."""
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        apply_order_batch(rows, batch_id, base, lake)
+        if after_batch is not None:
+            after_batch()
+
+    return apply
+
+
 def ingest_orders(spark: SparkSession, landing: str, base: ShopTables, lake: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
-                  on_merge: MergeHook | None = None, processing_time: str = "1 minute") -> StreamingQuery:
+                  after_batch: Callable[[], None] | None = None, processing_time: str = "1 minute") -> StreamingQuery:
     """Start the ingest stream; ``base`` provides the customer and product snapshots.
 
     With ``available_now`` the stream applies the files present and stops;
     otherwise it keeps polling the landing folder every ``processing_time``.
     """
-    stream = stream_order_files(spark, landing, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: apply_order_batch(df, bid, base, lake, on_merge)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def touched_dates(before: DataFrame, source: DataFrame, column: str = "order_date") -> list:
-    """Order dates whose mart rows a merge can change: the source's dates and
-    the dates of the fact rows it replaced.  Bounded by the calendar."""
-    replaced = before.join(source.select(*FACT_KEYS), FACT_KEYS, "left_semi").select(column)
-    dates = source.select(column).unionByName(replaced).distinct().collect()
-    return [r[column] for r in dates]
+    return start(stream_order_files(spark, landing, max_files_per_trigger), order_batches(base, lake, after_batch),
+                 checkpoint, available_now, processing_time)
+
+
+def ingest_delivered_orders(deliveries: DataFrame, base: ShopTables, lake: str, checkpoint: str,
+                            available_now: bool = True, after_batch: Callable[[], None] | None = None
+                            ) -> StreamingQuery:
+    """The same for files that a stream of ``deliveries`` names and whose rows are in ``base.order_files``."""
+    return start(deliveries, each_delivery(base.order_files, order_batches(base, lake, after_batch)), checkpoint,
+                 available_now)

@@ -96,6 +96,17 @@ def test_marts_count_a_huge_amount(spark):
     assert max(r.net_sales for r in marts.product_performance(spark, t).collect()) == 1e19
 
 
+def test_marts_count_amounts_beyond_decimals_and_below_cents(spark):
+    tiny = [order(i, 2, price="0.00004") for i in range(10, 1010)]
+    t = shop(spark, [order(1, 1, price="1" + "0" * 23), *tiny])
+    assert [r.net_sales for r in marts.daily_sales(spark, t).collect()] == [1e23]
+    spend = {r.customer_id: (r.total_spend, r.average_order_value) for r in marts.customer_360(spark, t).collect()}
+    assert spend[1] == (1e23, 1e23) and spend[2] == (0.04, 0.0)
+    assert [r.net_sales for r in marts.product_performance(spark, t).collect()] == [1e23]
+    assert [r.fact_net for r in marts.mart_reconciliation(spark, t).collect()] == [1e23]
+    assert [r.net_sales for r in marts.daily_sales(spark, shop(spark, tiny)).collect()] == [0.04]
+
+
 def test_a_file_without_order_ids_has_a_row_of_zeros(spark):
     t = shop(spark, [order(None, 1), order(2, 1, day=3)])
     found = {r.process_date.day: tuple(r)[1:] for r in history.quality_counts_by_day(spark, t).collect()}

@@ -37,6 +37,8 @@ CASES = {
     "product_performance": (marts.product_performance, marts.PRODUCT_PERFORMANCE_SQL),
     "customer_360": (marts.customer_360, marts.CUSTOMER_360_SQL),
     "mart_reconciliation": (marts.mart_reconciliation, marts.MART_RECONCILIATION_SQL),
+    "product_profit_by_month": (marts.product_profit_by_month, marts.PRODUCT_PROFIT_BY_MONTH_SQL),
+    "also_bought": (marts.also_bought, marts.ALSO_BOUGHT_SQL),
     "customer_features": (segmentation.customer_features, segmentation.CUSTOMER_FEATURES_SQL),
     "training_set": (segmentation.training_set, segmentation.TRAINING_SET_SQL),
     "standardized_features": (segmentation.standardized_features, segmentation.STANDARDIZED_FEATURES_SQL),

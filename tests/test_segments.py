@@ -101,3 +101,25 @@ def test_training_set_fails_without_customers(spark):
     with pytest.raises(RuntimeError):
         training_set(spark, shop(spark), "2025-12-31")
     assert training_set(spark, shop(spark), "2026-01-04").count() == 3
+
+
+def test_releases_never_share_a_version_and_refreshes_use_the_newest(spark, scratch):
+    from ordermill.plans import segmentation
+    from ordermill.plans.jobs import run_backfill, run_daily_load, run_daily_refresh, run_model_release
+    from tests.shop import shop
+
+    # Made-up model of an earlier day, as the shop delivers them.
+    old = segments.SegmentModel(20260101, [0, 1], [[0.0] * 7, [9.0] * 7], [0.0] * 7, [1.0] * 7, labels={0: "Old", 1: "Old"})
+    t = shop(spark).with_table("segment_models", spark.createDataFrame(segments.model_rows(old), segments.MODEL_SCHEMA))
+    lake = f"{scratch}/lake"
+    run_backfill(spark, t, lake, "2026-01-03")
+    run_daily_load(spark, t, lake, "2026-01-04", wait_s=0)
+    assert {r.customer_segment for r in run_daily_refresh(spark, t, lake, "2026-01-04").collect()} == {"Old"}
+    first = run_model_release(spark, t, lake).collect()
+    second = run_model_release(spark, t, lake).collect()
+    assert 20260101 < first[0].model_version < second[0].model_version
+    assert sorted(r.cluster_id for r in second) == [0, 1, 2] and sum(r.customers for r in second) == 3
+    assert {r.customer_segment for r in run_daily_refresh(spark, t, lake, "2026-01-04").collect()} == set(
+        segmentation.DEFAULT_SEGMENT_LABELS.values())
+    with pytest.raises(ValueError):
+        segmentation.segment_training(spark, t, None)

@@ -7,9 +7,9 @@ from ordermill.operators.upsert import upsert
 from ordermill.plans import day
 from ordermill.plans.jobs import read_fact
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS
-from ordermill.streaming.event_dedup import start_event_dedup
+from ordermill.streaming.event_dedup import read_events, start_event_dedup
 from ordermill.streaming.order_ingest import ingest_orders
-from ordermill.streaming.sales_stream import read_daily_sales, stream_daily_sales
+from ordermill.streaming.sales_stream import read_daily_sales, stream_daily_sales, update_daily_sales
 from ordermill.operators.marts import daily_sales
 from tests.shop import ORDER_FILES, shop
 
@@ -74,6 +74,21 @@ def test_sales_stream_matches_mart_over_final_fact(spark, scratch):
     assert got == sorted(map(tuple, daily_sales(read_fact(spark, lake)).collect()))
 
 
+def test_sales_catch_up_after_a_stop_between_merge_and_mart(spark, scratch):
+    t = shop(spark)
+    landing, lake, ck = (os.path.join(scratch, p) for p in ("landing", "lake", "ck"))
+    land(landing, [r for r in ORDER_FILES if r[9] < dt.date(2026, 1, 3)])
+    stream_daily_sales(spark, landing, t, lake, ck).awaitTermination()
+    # The file that moves order 200 to another day is merged, but the mart is not updated.
+    land(landing, [r for r in ORDER_FILES if r[9] == dt.date(2026, 1, 3)])
+    ingest_orders(spark, landing, t, lake, ck).awaitTermination()
+    expected = sorted(map(tuple, daily_sales(read_fact(spark, lake)).collect()))
+    assert sorted(map(tuple, read_daily_sales(spark, lake).collect())) != expected
+    for _ in range(2):
+        update_daily_sales(spark, lake)
+        assert sorted(map(tuple, read_daily_sales(spark, lake).collect())) == expected
+
+
 def test_event_stream_dedup_matches_batch(spark, scratch):
     landing = os.path.join(scratch, "events")
     os.makedirs(landing)
@@ -83,8 +98,9 @@ def test_event_stream_dedup_matches_batch(spark, scratch):
                                   (2, ts, None, "s2", "SEARCH", None, None, None),
                                   (2, ts + dt.timedelta(seconds=5), None, "s2", "search", None, "web", '{"q":"a,b"}')],
         "events_2026-01-02.csv": [(1, ts, 5, "s1", "page_view", None, "web", '{"page":"/"}'),
-                                  (3, ts, 6, "s3", "purchase", 10, "ios", '{"cart":[1,2')],
-        "events_2026-01-03.csv": [(3, ts - dt.timedelta(days=1), 6, "s3", "purchase", 10, "ios", "late copy")],
+                                  (2, ts, 9007199254740993, "s2", "search", None, "web", "resent"),
+                                  (3, ts, 9007199254740993, "s3", "purchase", 10, "ios", '{"cart":[1,2')],
+        "events_2026-01-03.csv": [(3, ts - dt.timedelta(days=1), None, "s3", "purchase", 10, "ios", "late copy")],
     }
     for i, (name, rows) in enumerate(sorted(files.items())):
         path = os.path.join(landing, name)
@@ -98,7 +114,7 @@ def test_event_stream_dedup_matches_batch(spark, scratch):
         os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     out = os.path.join(scratch, "out")
     start_event_dedup(spark, landing, out, os.path.join(scratch, "ck"), max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=lambda r: r[0])
+    got = sorted(map(tuple, read_events(spark, out).collect()), key=lambda r: r[0])
     schema = ("event_id bigint, event_ts timestamp, customer_id bigint, session_id string, event_type string, "
               "product_id bigint, device string, props string, source_file string")
     everything = spark.createDataFrame([(*r, n) for n, rows in files.items() for r in rows], schema)
@@ -117,6 +133,6 @@ def test_event_stream_dedup_matches_batch(spark, scratch):
         w.writerow([4, "2026-01-04T09:00:00.000000Z", 8, "s4", "search", "", "android", ""])
     os.utime(path, (1_700_000_000 + 600, 1_700_000_000 + 600))
     start_event_dedup(spark, landing, out, os.path.join(scratch, "ck"), max_files_per_trigger=1).awaitTermination()
-    after = sorted(map(tuple, spark.read.parquet(out).collect()), key=lambda r: r[0])
+    after = sorted(map(tuple, read_events(spark, out).collect()), key=lambda r: r[0])
     assert [r[0] for r in after] == [1, 2, 3, 4]
     assert after[:3] == got
