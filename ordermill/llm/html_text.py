@@ -25,7 +25,7 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p
 td tfoot th thead tr ul""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is not shown as part of the page.
-UNSEEN_TAGS = set("audio canvas head iframe math noscript object script style svg template title video".split())
+UNSEEN_TAGS = set("annotation annotation-xml audio canvas head iframe noscript object script style svg template title video".split())
 BOILERPLATE_TAGS = set("aside button dialog footer form menu nav search select textarea".split())
 # Words in class names, ids and roles of elements that surround an article.
 BOILERPLATE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?
@@ -38,17 +38,19 @@ PLACE_NAMES = re.compile(r"""(?<![a-z])(?:area|bar|block|bottom|box|buttons|cont
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story)(?![a-z])")
 
+UNFINISHED_TAG = re.compile("<[a-zA-Z/]")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Weights of the classifier. No text outweighs a boilerplate element around it by itself, but its neighbours can help.
+# Weights of the classifier. Text without any sign of boilerplate is worth a little, however short, so that a long run
+# of short lines does not outweigh what ties it to the article. No text outweighs a boilerplate element around it by itself, but its neighbours can help.
 IN_BOILERPLATE = -6.0
 IN_ARTICLE = 3.0
 OUTSIDE_ARTICLE = -3.0
 PAGE_HEADER = -4.0
 PER_WORD, MOST_WORDS = 0.1, 20
 PER_LINK_SHARE = -3.0
+LINKED_IN_ARTICLE = -2.0
 HEADING = 0.5
-BIAS = -0.5
 # Costs of cutting neighbours apart, and blocks of one parent.
 ADJACENT = 0.4
 SAME_PARENT = 0.4
@@ -178,9 +180,16 @@ def judge_named(elements: list[Element]) -> None:
         element.boilerplate |= element.outer.boilerplate or (element.named and 2 * held <= total)
 
 
+def without_unfinished_tag(html: str) -> str:
+    """The page up to a tag that its end cuts off, which shows nothing; the parser would try each ``<`` in it."""
+    tail = html.rfind(">") + 1
+    unfinished = UNFINISHED_TAG.search(html, tail)
+    return html[:unfinished.start()] if unfinished else html
+
+
 def blocks_of(html: str) -> list[Block]:
     parser = BlockParser()
-    parser.feed(html)
+    parser.feed(without_unfinished_tag(html))
     parser.close()
     parser.end_block()
     judge_named(parser.elements)
@@ -190,8 +199,9 @@ def blocks_of(html: str) -> list[Block]:
 def rating(block: Block, has_article: bool) -> float:
     """What keeping the block is worth."""
     element = block.element
-    return (BIAS + HEADING * block.heading + PER_WORD * min(block.text.count(" ") + 1, MOST_WORDS)
-            + PER_LINK_SHARE * min(1.0, block.linked / len(block.text))
+    per_link = LINKED_IN_ARTICLE if element.article else PER_LINK_SHARE
+    return (HEADING * block.heading + PER_WORD * min(block.text.count(" ") + 1, MOST_WORDS)
+            + per_link * min(1.0, block.linked / len(block.text))
             + IN_BOILERPLATE * element.boilerplate + PAGE_HEADER * element.header
             + (IN_ARTICLE if element.article else OUTSIDE_ARTICLE * has_article))
 
@@ -200,12 +210,15 @@ def main_blocks(html: str) -> list[str]:
     """The blocks of a page's article in page order."""
     blocks = blocks_of(html)
     has_article = any(b.element.article and not b.element.boilerplate for b in blocks)
-    edges = [(i - 1, i, ADJACENT) for i in range(1, len(blocks))]
-    latest: dict[int, int] = {}
+    # The edge of a boilerplate element parts its blocks from the text beside it.
+    edges = [(i - 1, i, ADJACENT) for i in range(1, len(blocks))
+             if blocks[i - 1].element.boilerplate == blocks[i].element.boilerplate]
+    latest: dict[tuple[int, bool], int] = {}
     for i, block in enumerate(blocks):
-        if block.parent in latest:
-            edges.append((latest[block.parent], i, SAME_PARENT))
-        latest[block.parent] = i
+        family = block.parent, block.element.boilerplate
+        if family in latest:
+            edges.append((latest[family], i, SAME_PARENT))
+        latest[family] = i
     keep = best_labels([rating(block, has_article) for block in blocks], edges)
     return [block.text for block, kept in zip(blocks, keep) if kept]
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from ordermill.llm.html_text import extract_text, main_blocks
 from ordermill.llm.min_cut import best_labels
@@ -25,6 +26,29 @@ def test_pages_without_an_article_element():
     assert main_blocks(page) == ["Story", body, body]
 
 
+def test_short_lines_stay_with_the_text_around_them():
+    body = "This paragraph tells a story in many words, as the text of a page does, and ends after a while."
+    items = [f"item {i}" for i in range(12)]
+    nav = "<nav><a href=x>Home</a></nav><footer>Imprint</footer>"
+    for markup in ("<ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>",
+                   "<table>" + "".join(f"<tr><td>{i}</td></tr>" for i in items) + "</table>",
+                   "".join(f"<p>{i}</p>" for i in items)):
+        assert main_blocks(f"{nav}<div><p>{body}</p>{markup}<p>{body}</p></div>") == [body, *items, body]
+    links = "".join(f'<li><a href="/{i}">{i}</a></li>' for i in items)
+    assert main_blocks(f"{nav}<article><p>{body}</p><ul>{links}</ul><p>{body}</p></article>") == [body, *items, body]
+    assert main_blocks(f'{nav}<article><a href="x">All of this article is a link.</a></article>') == [
+        "All of this article is a link."]
+    assert main_blocks(f"{nav}<p>Hello there.</p>") == ["Hello there."]
+    assert main_blocks("<article>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</article>") == ["So x=1."]
+
+
+def test_malformed_tags_take_no_longer_than_others():
+    started = time.process_time()
+    assert main_blocks("<p>Text.</p>" + "<a " * 350_000) == ["Text."]
+    main_blocks("<a " * 350_000 + ">")
+    assert time.process_time() - started < 20
+
+
 def test_names_that_only_mention_boilerplate_keep_the_article():
     body = "This paragraph tells a story in many words, as the text of a page does, and ends after a while."
     text, nav = f"<h1>Story</h1><p>{body}</p><p>{body}</p>", "<nav><a href=x>Home</a></nav>"
