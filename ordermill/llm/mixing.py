@@ -8,7 +8,9 @@ A document is then drawn with its cell's probability.
 
 from __future__ import annotations
 
+import logging
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +26,13 @@ TOPICS = {"legal": ["License", "license", "Copyright", "copyright"], "data": ["
           "contact": ["@"]}
 OTHER_TOPIC = "prose"
 BYTES_PER_TOKEN = 4
-# Fitting ends when no cell moves by more than this share, or after so many sweeps.
-TOLERANCE = 1e-2
-SWEEPS = 25
+# Fitting ends when no cell moves by more than this share, or after so many sweeps if targets conflict.
+TOLERANCE = 1e-3
+SWEEPS = 50
+# Targets that miss by more than this share are reported.
+REPORTED_MISS = 0.01
+
+log = logging.getLogger(__name__)
 
 
 def topic(text: Column) -> Column:
@@ -39,8 +45,17 @@ def topic(text: Column) -> Column:
     return found
 
 
-def target_tokens(cells: DataFrame, margin: str, budget: float, levelling: float) -> DataFrame:
-    """``margin, target``: the budget dealt out by levelled shares."""
+def target_tokens(cells: DataFrame, margin: str, budget: float, levelling: float,
+                  weights: dict[str, float] | None = None) -> DataFrame:
+    """``margin, target``: the budget dealt out by given weights, or else by levelled shares.
+
+    What the weights don't name has a target of 0.
+    """
+    if weights is not None:
+        total = sum(weights.values())
+        given = cells.sparkSession.createDataFrame([(name, weight / total * budget) for name, weight in weights.items()],
+                                                   f"{margin} string, target double")
+        return cells.select(margin).distinct().join(given, margin, "left").fillna(0.0, ["target"])
     held = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(levelling)).alias("share"))
     total = held.agg(F.sum("share")).first()[0] or 1.0
     return held.select(margin, (F.col("share") / total * budget).alias("target"))
@@ -69,26 +84,52 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         return materialize(cells.select(columns))
 
 
-def mix(documents: DataFrame, budget: float = BUDGET, seed: int = 0) -> DataFrame:
+def missed_targets(taken: DataFrame, targets: dict[str, DataFrame], share: float = REPORTED_MISS) -> DataFrame:
+    """``margin, name, target, taken`` of the targets that raking did not meet.
+
+    Those are targets that hold too few tokens, or that conflict with others.
+    """
+    missed = []
+    for margin, target in targets.items():
+        got = taken.groupBy(margin).agg(F.sum("taken").alias("taken"))
+        missed.append(target.join(got, margin).select(
+            F.lit(margin).alias("margin"), F.col(margin).alias("name"), "target", "taken"))
+    return reduce(DataFrame.unionByName, missed).filter(F.abs(F.col("taken") - F.col("target")) > share * F.col("target"))
+
+
+def mix(documents: DataFrame, budget: float = BUDGET, seed: int = 0,
+        weights: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``documents`` with ``topic, n_tokens, probability, selected``; columns of these names are replaced.
 
+    ``weights`` gives target weights by name for some of the margins ``source``,
+    ``lang`` and ``topic``; the others keep their shares, levelled a little.
+    ``budget`` is the part of all tokens to take.  Targets that cannot be met are
+    logged.
+
     ``n_tokens`` estimates a text's tokens from its bytes, with one at least.
     Whether a document is selected depends on its id and the seed alone, so
     repeated rows share their fate.  Null sources and languages count as empty ones.
     """
-    documents = (documents.drop("topic", "n_tokens", "probability", "selected", "cell")
+    # Names longer than any other column's clash with none.
+    longer = "_" * max(map(len, documents.columns))
+    cell, size = f"cell{longer}", f"rows{longer}"
+    documents = (documents.drop("topic", "n_tokens", "probability", "selected")
                  .withColumn("topic", topic(F.coalesce("text", F.lit(""))))
                  .withColumn("n_tokens", F.ceil((F.octet_length(F.coalesce("text", F.lit(""))) + 1) / BYTES_PER_TOKEN))
-                 .withColumn("cell", F.struct(*(F.coalesce(m, F.lit("")).alias(m) for m in MARGINS))))
-    cells = materialize(documents.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows"))
-                        .select("cell.*", "tokens", "rows"))
+                 .withColumn(cell, F.struct(*(F.coalesce(m, F.lit("")).alias(m) for m in MARGINS))))
+    cells = materialize(documents.groupBy(cell).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows"))
+                        .select(f"{cell}.*", "tokens", "rows"))
     tokens, rows = cells.agg(F.sum("tokens"), F.sum("rows")).first()
-    taken = rake(cells, {m: materialize(target_tokens(cells, m, budget * (tokens or 0), LEVELLING[m]))
-                         for m in MARGINS})
-    chances = taken.select(F.struct(*MARGINS).alias("cell"), "rows",
+    targets = {m: materialize(target_tokens(cells, m, budget * (tokens or 0), LEVELLING[m], (weights or {}).get(m)))
+               for m in MARGINS}
+    taken = rake(cells, targets)
+    missed = missed_targets(taken, targets)
+    for row in missed.orderBy(F.abs(F.col("taken") - F.col("target")).desc()).limit(10).collect():
+        log.warning("%s %r gives %.0f of %.0f tokens", *row)
+    chances = taken.select(F.struct(*MARGINS).alias(cell), F.col("rows").alias(size),
                            F.least(F.lit(1.0), F.col("taken") / F.col("tokens")).alias("probability"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0 ** -53)
-    return (join_groups(documents, chances, ["cell"], "rows", rows or 0).drop("cell", "rows")
+    return (join_groups(documents, chances, [cell], size, rows or 0).drop(cell, size)
             .withColumn("selected", draw < F.col("probability")))
 
 

@@ -34,6 +34,19 @@ def test_sample_follows_the_probabilities(spark):
     assert mix(documents.repartition(3)).filter("selected").count() == found.filter("selected").count()
 
 
+def test_given_weights_and_conflicting_targets(spark, caplog):
+    documents = spark.range(4000).selectExpr(
+        "id AS doc_id", "repeat('word ', 20) AS text", "if(id % 4 = 0, 'a', 'b') AS source", "'en' AS lang",
+        "id AS rows", "id AS cell")
+    found = mix(documents, 0.4, weights={"source": {"a": 1, "b": 3}})
+    shares = {r.source: r.p for r in found.groupBy("source").agg(F.avg("probability").alias("p")).collect()}
+    assert shares == pytest.approx({"a": 0.4, "b": 0.4}, rel=0.01) and not caplog.records
+    assert found.filter("rows != doc_id OR cell != doc_id").isEmpty()
+    # Source a holds a quarter of the tokens and cannot give four fifths of the budget.
+    mix(documents, 0.5, weights={"source": {"a": 4, "b": 1}})
+    assert any("source 'a' gives" in record.getMessage() for record in caplog.records)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, "", "", ""), (1, "", "", ""), (2, "x " * 50_000, "s", "en")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
