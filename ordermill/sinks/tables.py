@@ -94,8 +94,9 @@ def overwrite_partition(df: DataFrame, path: str, fmt: str = "parquet", **option
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
-# Rejects are kept as they came, with the spaces around a value.
-QUARANTINE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Rejects are kept as they came: with the spaces and line breaks of a value, and with NULL apart from an empty text.
+QUARANTINE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                      "nullValue": "\\N", "escape": '"'}
 
 
 def write_rejects(rejected: DataFrame, quarantine_root: str, process_date) -> str:
@@ -115,7 +116,7 @@ QUARANTINE_SCHEMA = (
 def read_rejects(spark: SparkSession, quarantine_root: str, process_date=None) -> DataFrame:
     """Read quarantined rows back with their declared types (one day, or all days)."""
     path = quarantine_root.rstrip("/")
+    reader = spark.read.options(**QUARANTINE_OPTIONS, multiLine="true")
     if process_date is not None:
-        path = f"{path}/process_date={process_date}"
-        return spark.read.csv(path, header=True, schema=QUARANTINE_SCHEMA).fillna("", ["rejection_reason"])
-    return spark.read.csv(path, header=True, schema=QUARANTINE_SCHEMA + ", process_date date")
+        return reader.csv(f"{path}/process_date={process_date}", schema=QUARANTINE_SCHEMA)
+    return reader.csv(path, schema=QUARANTINE_SCHEMA + ", process_date date")

@@ -83,8 +83,10 @@ def order(order_id, customer_id, price="6.00", method="card", day=2):
 
 def test_rejects_keep_their_spaces_and_go_when_a_rerun_has_none(spark, scratch):
     quarantine = os.path.join(scratch, "lake", "quarantine")
-    run_backfill(spark, shop(spark, [order(1, None, method=" CARD "), order(2, 1)]), os.path.join(scratch, "lake"))
-    assert [r.payment_method for r in read_rejects(spark, quarantine).collect()] == [" CARD "]
+    methods = [" CARD ", "", None, "a\nb", 'say "x", \\"y\\', "\r\n", '"', "\\"]
+    rejected = [order(10 + i, None, method=method) for i, method in enumerate(methods)]
+    run_backfill(spark, shop(spark, [*rejected, order(2, 1)]), os.path.join(scratch, "lake"))
+    assert [r.payment_method for r in read_rejects(spark, quarantine).orderBy("order_id").collect()] == methods
     run_backfill(spark, shop(spark, [order(1, 1), order(2, 1)]), os.path.join(scratch, "lake"))
     assert read_rejects(spark, quarantine).count() == 0
 
