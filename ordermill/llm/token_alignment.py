@@ -33,9 +33,11 @@ CUT = re.compile(r"(?<=\S)(?= )")
 UNEVEN = re.compile(r"\s ")
 # Words that cannot be joined by spaces and then encoded as they are alone.
 APART = re.compile(rf"[ {SPACE}]|\s\Z|\A\Z")
-# Characters aligned at a time, units whose tokens are remembered, and tokens in a stretch that is aligned beside others.
-BATCH_CHARS = 1 << 20
-REMEMBERED = 400_000
+# Rows and characters aligned at a time, words whose tokens are remembered, and tokens in a stretch that is aligned
+# beside others.
+ROWS = 500
+BATCH_CHARS = 1 << 19
+REMEMBERED = 200_000
 STRETCH = 256
 # Pairs that are broadcast: each is at least this part of all links.
 FREQUENT_PAIRS = 1 << 20
@@ -255,12 +257,15 @@ class Rows:
             right = ~self.misspelled[row]
             row, pair, times = row[right], pair[right], times[right]
             self.counts[:, self.misspelled] = 0
-        ends = np.searchsorted(row, np.arange(len(self.groups) + 1)).astype(np.int32)
+        ends = np.searchsorted(row, np.arange(self.counts.shape[1] + 1)).astype(np.int32)
         links = pa.StructArray.from_arrays(
             [pa.array(column.astype(np.int32)) for column in (*np.divmod(pair, self.tokenizers.sizes[1]), times)],
             ["a", "b", "times"])
-        groups = pa.array(["" if wrong else b"".join(parts)[:-1].decode()
-                           for parts, wrong in zip(self.groups, self.misspelled)], pa.string())
+        texts = [b"" if wrong else b"".join(parts)[:-1] for parts, wrong in zip(self.groups, self.misspelled)]
+        self.groups.clear()
+        groups = pa.Array.from_buffers(pa.string(), len(texts), [
+            None, pa.py_buffer(np.append(0, np.cumsum([*map(len, texts)])).astype(np.int32)),
+            pa.py_buffer(b"".join(texts))])
         return pa.StructArray.from_arrays([*map(pa.array, self.counts), groups, pa.ListArray.from_arrays(ends, links)],
                                           ["n_a", "n_b", "n_groups", "groups", "links"])
 
@@ -284,14 +289,18 @@ def batches(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.array(rows), np.array(parts), batch
 
 
-def aligner(vocabulary: str, model: bytes, size: int = BATCH_CHARS) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to alignments of their tokens."""
-    def aligned(texts: pa.Array) -> pa.Array:
+def aligner(vocabulary: str, model: bytes, size: int = BATCH_CHARS
+            ) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A function from texts to alignments of their tokens, which are much longer and so leave it some at a time."""
+    def aligned(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizers = tokenizers_of(vocabulary, model)
-        rows = Rows(len(texts), tokenizers)
-        for batch in batches(texts, size):
-            rows.add(*batch)
-        return rows.array()
+        for texts in columns:
+            for start in range(0, len(texts), ROWS):
+                some = texts.slice(start, ROWS)
+                rows = Rows(len(some), tokenizers)
+                for batch in batches(some, size):
+                    rows.add(*batch)
+                yield rows.array()
 
     return aligned
 

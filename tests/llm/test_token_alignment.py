@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from ordermill.llm import token_alignment as module
 from ordermill.llm.pieces import model_bytes, model_path
 from ordermill.llm.token_alignment import (
     align,
@@ -60,16 +61,17 @@ def expected_rows(texts, models):
     return [brute_force(text, first, second, names) for text in texts]
 
 
-def as_tuples(array):
+def as_tuples(arrays):
     return [(r["n_a"], r["n_b"], r["n_groups"], r["groups"], {(x["a"], x["b"]): x["times"] for x in r["links"]})
-            for r in array.to_pylist()]
+            for array in arrays for r in array.to_pylist()]
 
 
-@pytest.mark.parametrize("size", [1 << 20, 40])
-def test_alignments_match_the_libraries(models, size):
+@pytest.mark.parametrize("size, rows", [(1 << 20, 1000), (40, 7)])
+def test_alignments_match_the_libraries(models, monkeypatch, size, rows):
+    monkeypatch.setattr(module, "ROWS", rows)
     draw = random.Random(size)  # texts made up for the test
     texts = TEXTS + ["".join(draw.choices("ab eé\n.,'1 T梦", k=80)) for _ in range(60)]
-    assert as_tuples(aligner(*models, size)(pa.array(texts))) == expected_rows(texts, models)
+    assert as_tuples(aligner(*models, size)(iter([pa.array(texts)]))) == expected_rows(texts, models)
 
 
 @pytest.mark.parametrize("stretch", [2, 7, 1000])
