@@ -23,8 +23,9 @@ class LloydResult:
     cluster_ids: list[int]
     centres: list[list[float]]
     sizes: list[int]
-    iterations: int
-    converged: bool
+    iterations: int = 0
+    converged: bool = False
+    cost: float = 0.0
 
 
 def lloyd(
@@ -34,43 +35,56 @@ def lloyd(
     centres: Sequence[Sequence[float]],
     max_iter: int = 300,
 ) -> LloydResult:
-    """Lloyd iterations from the given centres until no point changes cluster.
+    """Lloyd iterations from the given centres until no point changes cluster."""
+    return lloyd_from_each(points, columns, cluster_ids, [centres], max_iter)[0]
+
+
+def lloyd_from_each(
+    points: DataFrame,
+    columns: Sequence[str],
+    cluster_ids: Sequence[int],
+    starts: Sequence[Sequence[Sequence[float]]],
+    max_iter: int = 300,
+) -> list[LloydResult]:
+    """Lloyd iterations from several sets of centres, each until no point changes cluster.
 
     Each iteration assigns every point to its nearest centre (ties to the
     lowest cluster id) and moves each centre to the mean of its points; a
-    centre without points stays put.  Stops after ``max_iter`` iterations.
+    centre without points stays put.  One aggregate serves all sets that still
+    move.  Stops after ``max_iter`` iterations.  ``cost`` is the sum of squared
+    distances at the last assignment.
     ``points`` should be persisted by the caller when it is expensive.
     """
     ids = list(cluster_ids)
-    cur = [list(map(float, c)) for c in centres]
-    prev: list[list[float]] | None = None
     z = [F.col(c) for c in columns]
-    sizes = [0] * len(ids)
-    converged = False
-    iterations = 0
-    for it in range(1, max_iter + 1):
-        iterations = it
-        assign, _ = nearest(z, ids, cur)
-        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s{i}") for i, c in enumerate(z)]
-        if prev is not None:
-            before, _ = nearest(z, ids, prev)
-            aggs.append(F.count_if(before != assign).alias("moved"))
-        rows = points.groupBy(assign.alias("cid")).agg(*aggs).collect()
-        by_id = {r["cid"]: r for r in rows}
-        moved = sum(int(r["moved"]) for r in rows) if prev is not None else None
-        new = []
-        for cid, c in zip(ids, cur):
-            r = by_id.get(cid)
-            if r is None or r["n"] == 0:
-                new.append(c)
-            else:
-                new.append([float(r[f"s{i}"]) / r["n"] for i in range(len(z))])
-        sizes = [int(by_id[cid]["n"]) if cid in by_id else 0 for cid in ids]
-        prev, cur = cur, new
-        if moved == 0:
-            converged = True
+    results = [LloydResult(ids, [list(map(float, c)) for c in centres], [0] * len(ids)) for centres in starts]
+    before: dict[int, list[list[float]]] = {}
+    for iteration in range(1, max_iter + 1):
+        moving = [s for s, result in enumerate(results) if not result.converged]
+        if not moving:
             break
-    return LloydResult(ids, cur, sizes, iterations, converged)
+
+        def assigned(centres: dict[int, list[list[float]]]):
+            # A row finds the coordinates of its own set by the set's place in an array.
+            return nearest(z, ids, [[F.get(F.array(*(F.lit(centres[s][c][i]) for s in moving)), F.col("__start"))
+                                     for i in range(len(z))] for c in range(len(ids))])
+
+        now = {s: results[s].centres for s in moving}
+        assign, distance = assigned(now)
+        moved = F.count_if(assigned(before)[0] != assign) if before else F.count(F.lit(1))
+        rows = (points.select(*columns, F.explode(F.array(*map(F.lit, range(len(moving))))).alias("__start"))
+                .groupBy("__start", assign.alias("cid"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(distance).alias("cost"), moved.alias("moved"),
+                     *(F.sum(c).alias(f"s{i}") for i, c in enumerate(z))).collect())
+        for place, s in enumerate(moving):
+            held = {row["cid"]: row for row in rows if row["__start"] == place}
+            centres = [[float(held[cid][f"s{i}"]) / held[cid]["n"] for i in range(len(z))] if cid in held else centre
+                       for cid, centre in zip(ids, now[s])]
+            results[s] = LloydResult(ids, centres, [held[cid]["n"] if cid in held else 0 for cid in ids], iteration,
+                                     not any(row["moved"] for row in held.values()),
+                                     float(sum(row["cost"] for row in held.values())))
+        before = now
+    return results
 
 
 def fit_kmeans(
@@ -83,9 +97,9 @@ def fit_kmeans(
 ) -> LloydResult:
     """Best of ``n_init`` MLlib k-means fits (seeds ``seed``, ``seed + 1``, ...), refined.
 
-    The fit with the least within-cluster sum of squares is refined with
-    :func:`lloyd` until no point moves, so every point ends at its nearest
-    centre and every centre is the mean of its points.  Raises ``ValueError``
+    All fits are refined with :func:`lloyd_from_each` until no point moves, so
+    every point ends at its nearest centre and every centre is the mean of its
+    points; the one with the least sum of squared distances wins.  Raises ``ValueError``
     when there are fewer than ``k`` distinct points, and ``RuntimeError`` when
     points still move after ``max_iter`` iterations.
     """
@@ -98,21 +112,15 @@ def fit_kmeans(
     vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(
         points.select(*columns)).select("__features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for s in range(seed, seed + n_init):
-            # A loose tolerance is enough to rank the starts: the best one is
-            # refined below until no point moves.
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-4, featuresCol="__features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+        starts = [KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-2, featuresCol="__features").fit(vectors).clusterCenters()
+                  for s in range(seed, seed + n_init)]
     finally:
         vectors.unpersist()
-    centres = best[1]
-    fitted = lloyd(points, columns, list(range(len(centres))), centres, max_iter=max_iter)
-    if not fitted.converged:
-        raise RuntimeError(f"k-means still moved points after {max_iter} iterations")
-    return fitted
+    # MLlib may return fewer centres than asked for.
+    fits = lloyd_from_each(points, columns, list(range(k)), [s for s in starts if len(s) == k], max_iter=max_iter)
+    if not fits or not all(fit.converged for fit in fits):
+        raise RuntimeError(f"k-means found no {k} centres, or still moved points after {max_iter} iterations")
+    return min(fits, key=lambda fit: fit.cost)
 
 
 def spend_order(mean_spend: dict[int, float]) -> dict[int, int]:

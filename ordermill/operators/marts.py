@@ -118,30 +118,25 @@ def mart_reconciliation(
 ) -> DataFrame:
     """One row: net totals of the fact and of each mart, and rows each mart leaves out.
 
-    The marts' totals are sums of per-group rounded net amounts, so the fact
-    is aggregated once with grouping sets by order date, by product and by
-    customer (one shuffle), each group flagged by whether its key is in the
-    dimension, and the groups are folded into one row.  The history is read
-    once instead of once per mart.
+    The marts' totals are sums of per-group rounded net amounts, so one
+    aggregate sums the fact by order date, by product and by customer.  The
+    dimensions' ids take part in it as rows without orders and mark their
+    groups as known, so no row of a best seller or a large customer is joined.
     """
-    known_p = products.select("product_id", F.lit(True).alias("__kp")).dropDuplicates(["product_id"])
-    known_c = customers.select("customer_id", F.lit(True).alias("__kc")).dropDuplicates(["customer_id"])
-    flagged = (
-        fact.select("order_date", "product_id", "customer_id", "net_amount")
-        .join(known_p, "product_id", "left")
-        .join(known_c, "customer_id", "left")
-    )
-    groups = flagged.groupingSets(
-        [["order_date"], ["product_id"], ["customer_id"]], "order_date", "product_id", "customer_id"
-    ).agg(
-        F.grouping_id().alias("gid"),
-        sum_money("net_amount").alias("net"),
-        sum_huge("net_amount").alias("huge"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.coalesce("__kp", F.lit(False))).alias("kp"),
-        F.max(F.coalesce("__kc", F.lit(False))).alias("kc"),
-    )
-    by_date, by_product, by_customer = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6
+    def ids(dimension: DataFrame, mart: str, key: str) -> DataFrame:
+        return dimension.select(F.lit(mart).alias("mart"), F.col(key).cast("bigint").alias("key"),
+                                F.lit(None).cast("double").alias("net_amount"), F.lit(0).alias("rows"),
+                                F.lit(True).alias("known"))
+
+    keys = {"date": F.unix_date("order_date"), "product": F.col("product_id"), "customer": F.col("customer_id")}
+    sold = fact.select(F.inline(F.array(*(
+        F.struct(F.lit(mart).alias("mart"), key.cast("bigint").alias("key")) for mart, key in keys.items()))),
+        "net_amount", F.lit(1).alias("rows"), F.lit(False).alias("known"))
+    groups = (sold.unionByName(ids(products, "product", "product_id")).unionByName(ids(customers, "customer", "customer_id"))
+              .groupBy("mart", "key")
+              .agg(sum_money("net_amount").alias("net"), sum_huge("net_amount").alias("huge"),
+                   F.sum("rows").alias("rows"), F.max("known").alias("known")))
+    by_date, by_product, by_customer = (F.col("mart") == mart for mart in keys)
     rounded = F.round(F.col("net"), 2)
 
     def total(groups_of_mart, net):
@@ -150,11 +145,11 @@ def mart_reconciliation(
     return groups.agg(
         total(by_date, F.col("net")).alias("fact_net"),
         total(by_date, rounded).alias("daily_net"),
-        total(by_product & F.col("kp"), rounded).alias("product_net"),
-        total(by_customer & F.col("kc"), rounded).alias("customer_net"),
-        F.coalesce(F.sum(F.when(by_product & ~F.col("kp"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
+        total(by_product & F.col("known"), rounded).alias("product_net"),
+        total(by_customer & F.col("known"), rounded).alias("customer_net"),
+        F.coalesce(F.sum(F.when(by_product & ~F.col("known"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
             "rows_without_product"),
-        F.coalesce(F.sum(F.when(by_customer & ~F.col("kc"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
+        F.coalesce(F.sum(F.when(by_customer & ~F.col("known"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
             "rows_without_customer"),
     ).select(F.lit(process_date).alias("process_date"), "*")
 

@@ -69,16 +69,18 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("rejection_reason") != "")
 
 
-def quality_counts(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """total, valid and rejected counts in one pass (per ``by`` group)."""
-    aggs = [
+def row_counts() -> list[Column]:
+    """Aggregates that count all, valid and rejected rows."""
+    return [
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(F.col("rejection_reason") == "").alias("valid_count"),
         F.count_if(F.col("rejection_reason") != "").alias("rejected_count"),
     ]
-    if by:
-        return tagged.groupBy(*by).agg(*aggs)
-    return tagged.agg(*aggs)
+
+
+def quality_counts(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """total, valid and rejected counts in one pass (per ``by`` group)."""
+    return tagged.groupBy(*by).agg(*row_counts()) if by else tagged.agg(*row_counts())
 
 
 def rule_counts(tagged: DataFrame, codes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -132,26 +132,34 @@ def staging_rows(spark: SparkSession, tables: Tables, d=None, loaded_at=None) ->
     return rows.select(*FACT_COLUMNS)
 
 
+def unknown_ids(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Ids in ``rows`` that the dimension lacks, each once.
+
+    Rows meet this short list instead of the dimension, which only sees distinct ids.
+    """
+    return rows.select(key).filter(F.col(key).isNotNull()).distinct().join(dimension.select(key), key, "left_anti")
+
+
 def strict_order_validation(spark: SparkSession, tables: Tables, d=None) -> DataFrame:
     """Stricter checks of the day's file: nothing dropped first, all rules can fire.
 
     Every delivered row is kept (repeats included) with its duplicate rank;
     NULL measures fail, and ids unknown to the day's dimensions fail too.
-    The dimension key lists are joined with left outer joins, which AQE turns
-    into broadcasts when the dimension is small and into skew-split sort
-    merge joins otherwise.
+    Rows are joined to the ids that the dimensions lack, a list that AQE
+    broadcasts when it is small, whatever the size of the dimensions.
     """
     t = tables_of(spark, tables)
     day = run_date(t, d)
     if latest_snapshot_date(t.customer_snapshots, day) is None or \
             latest_snapshot_date(t.product_snapshots, day) is None:
         raise RuntimeError(f"no customer or product snapshot on or before {day}")
-    ranked = star.with_amounts(star.duplicate_rank(typed_day(t, day)))
-    cust = dim_customer(spark, t, day).select("customer_id", F.lit(True).alias("known_customer"))
-    prod = dim_product(spark, t, day).select("product_id", F.lit(True).alias("known_product"))
-    joined = ranked.join(cust, "customer_id", "left").join(prod, "product_id", "left").withColumns({
-        "known_customer": F.coalesce("known_customer", F.lit(False)),
-        "known_product": F.coalesce("known_product", F.lit(False)),
+    typed = typed_day(t, day)
+    ranked = star.with_amounts(star.duplicate_rank(typed))
+    no_customer = unknown_ids(typed, dim_customer(spark, t, day), "customer_id").withColumn("known_customer", F.lit(False))
+    no_product = unknown_ids(typed, dim_product(spark, t, day), "product_id").withColumn("known_product", F.lit(False))
+    joined = ranked.join(no_customer, "customer_id", "left").join(no_product, "product_id", "left").withColumns({
+        "known_customer": F.coalesce("known_customer", F.lit(True)),
+        "known_product": F.coalesce("known_product", F.lit(True)),
     })
     tagged = quality.tag_violations(joined, quality.strict_rules())
     return tagged.select(
@@ -165,13 +173,14 @@ def orphan_orders(spark: SparkSession, tables: Tables, d=None) -> DataFrame:
     t = tables_of(spark, tables)
     day = run_date(t, d)
     staged = staging_rows(spark, t, day).select("order_id", "customer_id", "product_id", "order_date")
-    cust = dim_customer(spark, t, day).select("customer_id", F.lit(True).alias("__kc"))
-    prod = dim_product(spark, t, day).select("product_id", F.lit(True).alias("__kp"))
-    joined = staged.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    typed = typed_day(t, day)
+    no_customer = unknown_ids(typed, dim_customer(spark, t, day), "customer_id").withColumn("__uc", F.lit(True))
+    no_product = unknown_ids(typed, dim_product(spark, t, day), "product_id").withColumn("__up", F.lit(True))
+    joined = staged.join(no_customer, "customer_id", "left").join(no_product, "product_id", "left")
     return joined.select(
         "order_id", "customer_id", "product_id", "order_date",
-        F.col("__kc").isNull().alias("unknown_customer"),
-        F.col("__kp").isNull().alias("unknown_product"),
+        F.col("__uc").isNotNull().alias("unknown_customer"),
+        F.col("__up").isNotNull().alias("unknown_product"),
     ).filter(F.col("unknown_customer") | F.col("unknown_product"))
 
 

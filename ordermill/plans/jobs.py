@@ -26,7 +26,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import marts, quality
@@ -124,12 +124,11 @@ def run_daily_load(spark: SparkSession, tables, lake: str, d=None, wait_s: float
 
     tagged = day_plans.order_violations(spark, t, day, stamp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = quality.quality_counts(tagged).first()
-        rejected = quality.rejected_rows(tagged)
-        sample = [r.asDict() for r in quality.reject_sample(rejected).collect()]
-        report = LoadReport(day, "OK", counts["total_count"], counts["valid_count"], counts["rejected_count"],
-                            sample, stamp)
-        write_rejects(rejected, _lake(lake, "quarantine"), day)
+        # The pass that writes the rejects counts all rows as well.
+        counts = Observation()
+        write_rejects(quality.rejected_rows(tagged.observe(counts, *quality.row_counts())), _lake(lake, "quarantine"), day)
+        sample = [r.asDict() for r in quality.reject_sample(quality.rejected_rows(tagged)).collect()]
+        report = LoadReport(day, "OK", **counts.get, reject_sample=sample, loaded_at=stamp)
         if report.valid_count == 0:
             # An earlier load of the day no longer counts, so that no refresh runs on it.
             report.outcome = "NO_VALID_ORDERS"

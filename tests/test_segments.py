@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import segments
 from ordermill.operators.features import feature_stats, standardize
-from ordermill.operators.kmeans import lloyd, spend_order
+from ordermill.operators.kmeans import fit_kmeans, lloyd, lloyd_from_each, spend_order
 from ordermill.operators.segments import SegmentModel
 from ordermill.plans.segmentation import load_model, save_model, train_model
 from ordermill.schemas import FEATURES
@@ -59,6 +59,27 @@ def test_lloyd_reaches_a_fixed_point(spark):
             assert np.allclose(members.mean(0), centres[k], atol=1e-9)
 
 
+def test_starts_are_compared_by_their_converged_costs(spark):
+    points = np.random.default_rng(5).normal(size=(300, 2))
+    df = spark.createDataFrame(points.tolist(), "x double, y double")
+    starts = [points[i:i + 4].tolist() for i in (0, 40, 80)]
+
+    def by_hand(centres):
+        own = None
+        while True:
+            distances = ((points[:, None] - np.array(centres)[None]) ** 2).sum(-1)
+            if own is not None and (distances.argmin(1) == own).all():
+                return distances.min(1).sum()
+            own = distances.argmin(1)
+            centres = [points[own == c].mean(0) for c in range(4)]
+
+    fits = lloyd_from_each(df, ["x", "y"], range(4), starts)
+    assert [fit.cost for fit in fits] == pytest.approx([by_hand(s) for s in starts]) and all(f.converged for f in fits)
+    best = fit_kmeans(df, ["x", "y"], k=4, n_init=4)
+    assert best.converged and best.cost <= fit_kmeans(df, ["x", "y"], k=4, n_init=1).cost + 1e-9
+    assert best.cost == pytest.approx(by_hand(best.centres))
+
+
 def test_training_numbers_clusters_by_spend_and_round_trips(spark, scratch):
     df = blobs(spark)
     model = train_model(df, n_init=3)
