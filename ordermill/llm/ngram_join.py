@@ -3,8 +3,7 @@
 A MinHash LSH forest proposes the pairs.  In each tree a document has a label of
 eight hashes, and the sorted labels are a trie: documents below one of its nodes
 share a prefix and are candidates.  Whole labels miss many pairs, so prefixes are
-shortened, hash by hash, until altered copies of the documents themselves are
-found with the target recall.  Documents tied by candidates form clusters; within
+as short as the target recall at the threshold needs.  Documents tied by candidates form clusters; within
 a cluster all pairs are verified on their whole shingle sets, block by block, so
 that a task holds two blocks at most and emits counts and spanning links instead
 of pairs.
@@ -31,10 +30,6 @@ RECALL = 0.999
 TREES = 24
 DEPTH = 8  # hashes of a label
 LEVEL_BITS = 64 // DEPTH
-# Recall is measured on so many altered copies of about so many documents.
-ALTERED_COPIES = 1 << 14
-PROBED_DOCUMENTS = 1024
-PROBED_SHINGLES = 512
 # Documents and shingles of a block at most, on average.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1 << 21
@@ -108,52 +103,20 @@ def signatures(texts: pa.Array) -> pa.Array:
          pa.array(labels, pa.list_(pa.int64()))], ["high", "low", "size", "labels"])
 
 
-def altered_copy(items: np.ndarray, similarity: float, random: np.random.Generator) -> np.ndarray:
-    """A set of the same size that is just similar enough."""
-    kept = int(np.ceil(2 * len(items) * similarity / (1 + similarity) - 1e-9))
-    return np.append(random.permutation(items)[:kept], random.integers(0, 2 ** 64, len(items) - kept, np.uint64))
+def prefix_length(similarity: float, recall: float = RECALL) -> int:
+    """The longest prefix by which pairs at the threshold are found with the target recall.
 
-
-def shared_depths(items: np.ndarray, similarity: float, copies: int) -> list[int]:
-    """For each of some altered copies, the longest prefix that it shares with the original in any tree.
-
-    Recall depends on the share of common shingles, not on their number, so a
-    sample of a long text's shingles stands for all.
+    Two sets share a MinHash with a probability equal to their similarity, so a
+    tree finds a pair by a prefix of ``n`` hashes with the ``n``-th power of it.
     """
-    random = np.random.default_rng(items[:1])
-    items = random.permutation(items)[:PROBED_SHINGLES]
-    label = tree_labels(items).view(np.uint8).reshape(TREES, DEPTH)[:, ::-1]
-    depths = []
-    for _ in range(copies if len(items) else 0):
-        other = tree_labels(altered_copy(items, similarity, random)).view(np.uint8).reshape(TREES, DEPTH)[:, ::-1]
-        depths.append(int((label == other).cumprod(1).sum(1).max()))
-    return depths
-
-
-def prefix_length(documents: DataFrame, representatives: DataFrame, similarity: float, recall: float = RECALL) -> int:
-    """The longest prefix by which altered copies at the threshold are found with the target recall."""
-    count = representatives.count()
-    copies = -(-ALTERED_COPIES // max(1, min(count, PROBED_DOCUMENTS)))
-    probed = representatives.select("doc_id").filter(
-        F.pmod(F.xxhash64("doc_id"), F.lit(-(-count // PROBED_DOCUMENTS) or 1)) == 0)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([shared_depths(shingles(text.as_py()), similarity, copies) for text in texts],
-                        pa.list_(pa.int32()))
-
-    depths = (documents.select("doc_id", "text").join(F.broadcast(probed), "doc_id")
-              .select(F.explode(F.arrow_udf(measure, "array<int>")("text")).alias("depth")))
-    held = {row.depth: row["count"] for row in depths.groupBy("depth").count().collect()}
-    length = DEPTH
-    while length > 1 and sum(n for depth, n in held.items() if depth >= length) < recall * sum(held.values()):
-        length -= 1
-    return length
+    return max((length for length in range(1, DEPTH + 1) if 1 - (1 - similarity ** length) ** TREES >= recall), default=1)
 
 
 def subtree_links(prefix: int):
-    """Links from documents to the first one below the same node of a sorted trie.
+    """Links from documents to the smallest one below the same node of a sorted trie.
 
-    A task sees a stretch of the trie.  Its first and its last row come out
+    Near copies are mostly below one node in every tree, and there have the
+    same smallest document, so that all trees give them few different links.  A task sees a stretch of the trie.  Its first and its last row come out
     without ``other``, as their subtrees may go on in other stretches.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +125,7 @@ def subtree_links(prefix: int):
                                                pa.array(node, pa.int64()), pa.array(other, pa.int64())],
                                               ["tree", "key", "node", "other"])
 
-        before = None  # tree, key and first document of the subtree that is open
+        before = None  # tree, key and a document of the subtree that is open
         for batch in batches:
             if not len(batch):
                 continue
@@ -171,13 +134,14 @@ def subtree_links(prefix: int):
             if before is None:
                 before = tree[0], key[0], node[0]
                 yield rows(tree[:1], key[:1], node[:1], [None])
-            opens = np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]))
-            first = node[np.maximum.accumulate(np.where(opens, np.arange(len(node)), 0))]
+            opens = np.flatnonzero(np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1])))
+            least = np.minimum.reduceat(node, opens)
             if (tree[0], key[0]) == before[:2]:
-                first[:np.append(np.flatnonzero(opens), len(node))[1]] = before[2]
-            before = tree[-1], key[-1], first[-1]
-            linked = first != node
-            yield rows(tree[linked], key[linked], node[linked], first[linked])
+                yield rows(tree[:1], key[:1], least[:1], [before[2]])
+            before = tree[-1], key[-1], least[-1]
+            other = np.repeat(least, np.diff(np.append(opens, len(node))))
+            linked = other != node
+            yield rows(tree[linked], key[linked], node[linked], other[linked])
         if before is not None:
             yield rows(*([value] for value in before), [None])
 
@@ -192,7 +156,7 @@ def candidate_links(representatives: DataFrame, prefix: int) -> DataFrame:
     links = materialize(forest.mapInArrow(subtree_links(prefix), "tree int, key long, node long, other long"))
     # Two rows of each task.
     ends = links.filter("other IS NULL").withColumn("other", F.min("node").over(Window.partitionBy("tree", "key")))
-    return (links.filter("other IS NOT NULL").unionByName(ends.filter("node != other"))
+    return (links.filter("other IS NOT NULL").unionByName(ends).filter("node != other")
             .select("node", "other").distinct())
 
 
@@ -293,7 +257,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                          .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     firsts = materialize(signs.join(copies.withColumnRenamed("node", "doc_id"), ["doc_id", "high", "low"])
                          .dropDuplicates(["doc_id"]))
-    links = candidate_links(firsts, prefix_length(documents, firsts, similarity))
+    links = candidate_links(firsts, prefix_length(similarity))
     members = materialize(components(links).join(
         firsts.select(F.col("doc_id").alias("node"), "high", "size", "copies"), "node"))
     found = verified_links(documents, members, similarity)

@@ -7,7 +7,25 @@ import pytest
 from ordermill.llm import ngram_join
 from ordermill.llm.components import components
 from ordermill.llm.ngram_join import (
-    altered_copy, candidate_links, near_duplicates, prefix_length, shared_depths, shingles)
+    DEPTH, TREES, candidate_links, near_duplicates, prefix_length, shingles, tree_labels)
+
+
+def altered_copy(items: np.ndarray, similarity: float, random: np.random.Generator) -> np.ndarray:
+    """A set of the same size that is just similar enough."""
+    kept = int(np.ceil(2 * len(items) * similarity / (1 + similarity) - 1e-9))
+    return np.append(random.permutation(items)[:kept], random.integers(0, 2 ** 64, len(items) - kept, np.uint64))
+
+
+def shared_depths(items: np.ndarray, similarity: float, copies: int) -> list[int]:
+    """For each of some altered copies, the longest prefix that it shares with the original in any tree."""
+    random = np.random.default_rng(items[:1])
+    items = random.permutation(items)
+    label = tree_labels(items).view(np.uint8).reshape(TREES, DEPTH)[:, ::-1]
+    depths = []
+    for _ in range(copies if len(items) else 0):
+        other = tree_labels(altered_copy(items, similarity, random)).view(np.uint8).reshape(TREES, DEPTH)[:, ::-1]
+        depths.append(int((label == other).cumprod(1).sum(1).max()))
+    return depths
 
 
 def runs(text):
@@ -97,11 +115,9 @@ def test_documents_below_one_node_of_the_trie_are_tied(spark, prefix):
     assert partition(links) == partition((nodes[0], node) for nodes in below.values() for node in nodes[1:])
 
 
-def test_prefixes_shorten_until_altered_copies_are_found(spark):
+def test_prefixes_shorten_until_altered_copies_are_found():
     rng = random.Random(6)
-    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(150)) for _ in range(60)]
-    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-    lengths = [prefix_length(documents, documents, similarity) for similarity in (0.95, 0.8, 0.6)]
+    lengths = [prefix_length(similarity) for similarity in (0.95, 0.8, 0.6)]
     assert lengths == sorted(lengths, reverse=True) and lengths[0] == 8 and lengths[2] < lengths[1] < 8
     others = [shingles(" ".join(f"v{rng.randrange(5000)}" for _ in range(150))) for _ in range(40)]
     depths = [depth for items in others for depth in shared_depths(items, 0.8, 50)]
@@ -114,3 +130,14 @@ def test_altered_copies_are_just_similar_enough():
         items = np.unique(rng.integers(0, 2 ** 64, size, np.uint64))
         both = len(np.intersect1d(items, altered_copy(items, 0.8, rng)))
         assert both / (2 * size - both) >= 0.8 > (both - 1) / (2 * size - both + 1)
+
+
+def test_near_copies_have_few_links_whatever_the_number_of_trees(spark):
+    rng = random.Random(8)
+    common = [rng.randrange(-2 ** 63, 2 ** 63) for _ in range(24)]
+    # In each tree one copy in ten is below some other node; the last two hashes of all labels differ.
+    labels = [(node, [label >> 16 << 16 | rng.randrange(1 << 16) if rng.random() < 0.9 else rng.randrange(-2 ** 63, 2 ** 63)
+                      for label in common])
+              for node in rng.sample(range(10 ** 6), 2000)]
+    links = candidate_links(spark.createDataFrame(labels, "doc_id long, labels array<long>").coalesce(1), 6)
+    assert links.count() < 6 * 2000
