@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from ordermill.sources.feeds import ShopTables, as_date
@@ -47,6 +50,12 @@ def reuse(df):
     return df
 
 
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """Run jobs that don't need each other side by side; returns their results, or fails when one of them failed."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def load_time() -> dt.datetime:
     """One load stamp per run, fixed when the run starts."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

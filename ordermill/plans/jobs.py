@@ -159,13 +159,13 @@ def read_fact(spark: SparkSession, lake: str) -> DataFrame:
     return order_fact(spark, lake).read()
 
 
-def merge_into_fact(spark: SparkSession, lake: str, source: DataFrame, day: dt.date) -> Version:
+def merge_into_fact(spark: SparkSession, lake: str, source: DataFrame, day: dt.date, rows: int | None = None) -> Version:
     """Upsert a day's rows into the fact on (order_id, customer_id); only the months they touch are rewritten.
 
-    Fails when the source holds a key pair twice.  Readers switch to the
+    ``rows`` tells how many there are at most, where that is known.  Fails when the source holds a key pair twice.  Readers switch to the
     merged fact when its manifest commits.
     """
-    return order_fact(spark, lake).merge(source.select(*FACT_COLUMNS, F.lit(day).alias("process_date")))
+    return order_fact(spark, lake).merge(source.select(*FACT_COLUMNS, F.lit(day).alias("process_date")), rows=rows)
 
 
 def withdrawn_days(spark: SparkSession, lake: str) -> list[dt.date]:

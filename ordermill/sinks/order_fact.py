@@ -30,6 +30,8 @@ FACT_SCHEMA = (
     "price double, discount double, gross_amount double, net_amount double, payment_method string, "
     "etl_loaded_at timestamp"
 )
+# The keys of so many staged rows fit every task's memory, so that the fact need not be shuffled to meet them.
+BROADCAST_ROWS = 2_000_000
 MANIFEST_SCHEMA = (
     "process_date date, inserted_rows bigint, replaced_rows bigint, "
     "months array<struct<order_month:date,folder:string,row_count:bigint,merged_on:date>>"
@@ -63,6 +65,11 @@ def order_month(column: str = "order_date"):
     return F.trunc(column, "month")
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """The rows dealt to tasks by ``order_month``: each month gets few files, and a large one is split."""
+    return rows.withColumn("order_month", order_month()).hint("rebalance", "order_month")
+
+
 class OrderFact:
     """The order fact at ``root``."""
 
@@ -72,7 +79,9 @@ class OrderFact:
 
     def versions(self) -> list[Version]:
         """All readable versions, the current one last."""
-        numbers = committed_versions(self.spark, self.root)
+        return self._manifests(committed_versions(self.spark, self.root))
+
+    def _manifests(self, numbers: list[int]) -> list[Version]:
         if not numbers:
             return []
         paths = [f"{self.root}/version={n}" for n in numbers]
@@ -83,7 +92,7 @@ class OrderFact:
                       key=lambda version: version.number)
 
     def current(self) -> Version | None:
-        return (self.versions() or [None])[-1]
+        return (self._manifests(committed_versions(self.spark, self.root)[-1:]) or [None])[0]
 
     def read(self, version: Version | None = None, months: set[dt.date] | None = None) -> DataFrame:
         """The rows of a version (default: the current one), of some months only if asked; empty without any."""
@@ -103,35 +112,42 @@ class OrderFact:
         return (self.read(version).withColumn("order_month", order_month())
                 .join(F.broadcast(merged), "order_month").select(*FACT_COLUMNS, "order_month", "month_merged_on"))
 
-    def merge(self, staged: DataFrame, fresh: bool = False) -> Version:
+    def merge(self, staged: DataFrame, fresh: bool = False, rows: int | None = None) -> Version:
         """Upsert the valid orders of one or more days, told apart by ``process_date``, in date order.
 
         A row replaces the fact row with the same key pair, wherever that is
         dated; several days at once leave what one merge after the other would.
-        With ``fresh`` the merge starts from an empty fact.  Fails when one day
-        holds a key pair twice.
+        With ``fresh`` the merge starts from an empty fact.  ``rows`` is the number
+        of staged rows, or more, if it is known.  Fails when one day holds a key
+        pair twice.
         """
         before = None if fresh else self.current()
         kept = self.read(before) if before else self.spark.createDataFrame([], FACT_SCHEMA)
-        touched = {row["month"]: row for row in self._touched(kept, staged).collect()}
+        few = before is not None and (staged.count() if rows is None else rows) <= BROADCAST_ROWS
+        keys = staged.select(*FACT_KEYS)
+        touched = {row["month"]: row for row in self._touched(kept, staged, F.broadcast(keys) if few else keys).collect()}
         if any(row["repeated"] for row in touched.values()):
             raise DuplicateKeyError("a day's staging rows hold a key pair more than once")
         if before:
             kept = self.read(before, set(touched))
         latest = latest_per_key(staged, FACT_KEYS, [F.col("process_date").desc()]).select(*FACT_COLUMNS)
         days = [row["merged_on"] for row in touched.values()] or [before.process_date if before else dt.date.min]
-        return self._publish(before, upsert(kept, latest, FACT_KEYS), max(days),
+        if few:
+            # Kept rows go from their month's files straight to new ones.
+            merged = kept.join(F.broadcast(keys), FACT_KEYS, "left_anti").unionByName(by_month(latest).drop("order_month"))
+        else:
+            merged = by_month(upsert(kept, latest, FACT_KEYS))
+        return self._publish(before, merged, max(days),
                              {month: row["merged_on"] for month, row in touched.items()},
                              sum(row["inserted"] for row in touched.values()),
                              sum(row["replaced"] for row in touched.values()))
 
     @staticmethod
-    def _touched(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    def _touched(fact: DataFrame, staged: DataFrame, keys: DataFrame) -> DataFrame:
         """The months that a merge changes: those of its rows, and those that a replaced row was in until then.
 
-        Of the fact only keys and dates are read, and only rows whose keys are staged go on.
+        Of the fact only keys and dates are read, and only rows whose ``keys`` are staged go on.
         """
-        keys = staged.select(*FACT_KEYS).distinct()
         held = fact.select(*FACT_KEYS, "order_date").join(keys, FACT_KEYS, "left_semi")
         steps = (staged.select(*FACT_KEYS, order_month().alias("month"), "process_date")
                  .unionByName(held.select(*FACT_KEYS, order_month().alias("month"),
@@ -160,7 +176,7 @@ class OrderFact:
         months = {row[0] for row in gone.select(order_month()).unionByName(
             rows.select(order_month())).distinct().collect()}
         left = self.read(before, months).join(removed.select(*FACT_KEYS), FACT_KEYS, "left_anti")
-        return self._publish(before, left.unionByName(rows.select(*FACT_COLUMNS)), process_date,
+        return self._publish(before, by_month(left.unionByName(rows.select(*FACT_COLUMNS))), process_date,
                              dict.fromkeys(months, process_date), 0, 0)
 
     def _publish(self, before: Version | None, rows: DataFrame, process_date: dt.date, touched: dict,
@@ -169,8 +185,7 @@ class OrderFact:
         folder = f"data/{uuid.uuid4()}"
         months = [m for m in (before.months if before else ()) if m.order_month not in touched]
         if touched:
-            # Rebalancing gives each month few files, and splits one that is large.
-            (rows.withColumn("order_month", order_month()).hint("rebalance", "order_month")
+            (rows.withColumn("order_month", order_month())
              .write.partitionBy("order_month").parquet(f"{self.root}/{folder}"))
             self._made.add(folder)
             written = self.spark.read.schema("order_id bigint, order_month date").parquet(f"{self.root}/{folder}")

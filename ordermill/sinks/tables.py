@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,7 +73,7 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     path = current_path(spark, root)
     if path is None:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
@@ -94,6 +94,12 @@ def overwrite_partition(df: DataFrame, path: str, fmt: str = "parquet", **option
     df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
+def by_day(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the partitions of the days in ``rows``; each day gets few files, and a large one is split."""
+    return (rows.hint("rebalance", "process_date").write.mode("overwrite").partitionBy("process_date")
+            .option("partitionOverwriteMode", "dynamic"))
+
+
 # Rejects are kept as they came: with the spaces and line breaks of a value, and with NULL apart from an empty text.
 QUARANTINE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                       "nullValue": "\\N", "escape": '"'}

@@ -11,6 +11,7 @@ table itself is the state, so no watermark is needed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -21,11 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.operators import quality, star
 from ordermill.operators.star import dim_customer, dim_product
 from ordermill.operators.upsert import latest_per_key
-from ordermill.plans.common import load_time
+from ordermill.plans.common import at_once, load_time
 from ordermill.plans.history import first_loadable_day
 from ordermill.plans.jobs import merge_into_fact
 from ordermill.schemas import FACT_COLUMNS, FACT_KEYS, ORDER_FEED_COLUMNS
-from ordermill.sinks.tables import QUARANTINE_OPTIONS, path_exists, publish
+from ordermill.sinks.tables import QUARANTINE_OPTIONS, by_day, path_exists, publish
 from ordermill.sources.csv_feeds import stream_order_files
 from ordermill.sources.feeds import ShopTables
 from ordermill.sources.order_files import is_readable, typed_orders
@@ -33,16 +34,20 @@ from ordermill.sources.snapshots import snapshot_as_of
 from ordermill.streaming.deliveries import each_delivery, start
 
 
+APPLIED_SCHEMA = "source_file string, arrived_at timestamp, batch_id bigint, outcome string"
+
+
 def _applied(spark: SparkSession, lake: str) -> set[str]:
     path = f"{lake.rstrip('/')}/applied_files"
     if not path_exists(spark, path):
         return set()
-    return {r["source_file"] for r in spark.read.parquet(path).select("source_file").distinct().collect()}
+    # One short row per delivered file.
+    return {r["source_file"] for r in spark.read.schema(APPLIED_SCHEMA).parquet(path).select("source_file").collect()}
 
 
 def _log_applied(spark: SparkSession, lake: str, rows: list[tuple]):
     """Append (source_file, arrived_at, batch_id, outcome) rows in one write."""
-    df = spark.createDataFrame(rows, "source_file string, arrived_at timestamp, batch_id bigint, outcome string")
+    df = spark.createDataFrame(rows, APPLIED_SCHEMA)
     df.coalesce(1).write.mode("append").parquet(f"{lake.rstrip('/')}/applied_files")
 
 
@@ -55,29 +60,28 @@ def apply_order_batch(batch: DataFrame, batch_id: int, base: ShopTables, lake: s
     merged into the fact with one rewrite, in arrival order.
     """
     spark = batch.sparkSession
-    done = _applied(spark, lake)
     rows = batch.filter(is_readable())
-    if done:
-        rows = rows.filter(~F.col("source_file").isin(sorted(done)))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = sorted(rows.select("source_file", "file_date", "arrived_at").distinct().collect(),
-                       key=lambda r: (r["arrived_at"], r["file_date"], r["source_file"]))
-        if not files:
-            return []
-        outcomes = apply_files(spark, rows, files, base, lake)
-        _log_applied(spark, lake, [(f["source_file"], f["arrived_at"], batch_id, outcomes[f["source_file"]])
-                                   for f in files])
-        return [(f["source_file"], outcomes[f["source_file"]]) for f in files]
-    finally:
-        rows.unpersist()
-
-
-def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTables, lake: str) -> dict[str, str]:
-    """Load and merge the given files (already in application order)."""
-    stamp = load_time()
     # A snapshot may have come since the last batch.
-    first = first_loadable_day(ShopTables(spark, base.folder, base.overrides))
+    done, found, first = at_once(
+        spark,
+        lambda: _applied(spark, lake),
+        lambda: rows.select("source_file", "file_date", "arrived_at").distinct().collect(),
+        lambda: first_loadable_day(ShopTables(spark, base.folder, base.overrides)))
+    files = sorted((row for row in found if row["source_file"] not in done),
+                   key=lambda r: (r["arrived_at"], r["file_date"], r["source_file"]))
+    if not files:
+        return []
+    new = rows.filter(F.col("source_file").isin(sorted({f["source_file"] for f in files})))
+    outcomes = apply_files(spark, new, files, base, lake, first)
+    _log_applied(spark, lake, [(f["source_file"], f["arrived_at"], batch_id, outcomes[f["source_file"]])
+                               for f in files])
+    return [(f["source_file"], outcomes[f["source_file"]]) for f in files]
+
+
+def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTables, lake: str,
+                first: dt.date | None) -> dict[str, str]:
+    """Load and merge the given files (already in application order); those before the day ``first`` can't load."""
+    stamp, root = load_time(), lake.rstrip("/")
     rank = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f["source_file"]), F.lit(i))])
     typed = typed_orders(rows.select(*ORDER_FEED_COLUMNS, "source_file", "file_date"))
     clean = star.clean_orders(typed, by=["source_file"])
@@ -99,30 +103,23 @@ def apply_files(spark: SparkSession, rows: DataFrame, files: list, base: ShopTab
                 outcomes[name] = "NO_VALID_ORDERS"
             else:
                 outcomes[name] = "OK"
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(conf, None)
-        spark.conf.set(conf, "dynamic")
-        try:
-            (quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")
-             .write.mode("overwrite").partitionBy("process_date").options(**QUARANTINE_OPTIONS)
-             .csv(f"{lake.rstrip('/')}/quarantine"))
-            valid = quality.valid_rows(tagged)
-            (valid.select(*FACT_COLUMNS, "process_date").write.mode("overwrite")
-             .partitionBy("process_date").parquet(f"{lake.rstrip('/')}/staging"))
-        finally:
-            if previous is None:
-                spark.conf.unset(conf)
-            else:
-                spark.conf.set(conf, previous)
+        valid = quality.valid_rows(tagged)
+        steps = [
+            lambda: by_day(quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")).options(
+                **QUARANTINE_OPTIONS).csv(f"{root}/quarantine"),
+            lambda: by_day(valid.select(*FACT_COLUMNS, "process_date")).parquet(f"{root}/staging"),
+        ]
         loaded = [f for f in files if outcomes[f["source_file"]] == "OK"]
         if loaded:
             last_day = loaded[-1]["file_date"]
-            publish(dim_customer(snapshot_as_of(base.customer_snapshots, last_day)),
-                    f"{lake.rstrip('/')}/dim_customer")
-            publish(dim_product(snapshot_as_of(base.product_snapshots, last_day)),
-                    f"{lake.rstrip('/')}/dim_product")
             source = latest_per_key(valid, FACT_KEYS, [F.col("__rank").desc()]).select(*FACT_COLUMNS)
-            merge_into_fact(spark, lake, source, last_day)
+            steps += [
+                lambda: publish(dim_customer(snapshot_as_of(base.customer_snapshots, last_day)), f"{root}/dim_customer"),
+                lambda: publish(dim_product(snapshot_as_of(base.product_snapshots, last_day)), f"{root}/dim_product"),
+                lambda: merge_into_fact(spark, lake, source, last_day, sum(counts.values())),
+            ]
+        # A batch that stops on the way is not logged as applied, and so is applied again.
+        at_once(spark, *steps)
         return outcomes
     finally:
         tagged.unpersist()

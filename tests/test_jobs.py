@@ -1,11 +1,12 @@
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.plans import history, marts
-from ordermill.plans.common import LoadFailed
+from ordermill.plans.common import LoadFailed, at_once
 from ordermill.plans.jobs import read_fact, read_staging, run_backfill, run_daily_load
 from ordermill.sinks.tables import committed_versions, read_current, read_rejects
 from tests.shop import ORDER_FILES, shop
@@ -113,3 +114,10 @@ def test_a_file_without_order_ids_has_a_row_of_zeros(spark):
     t = shop(spark, [order(None, 1), order(2, 1, day=3)])
     found = {r.process_date.day: tuple(r)[1:] for r in history.quality_counts_by_day(spark, t).collect()}
     assert found == {2: (0, 0, 0), 3: (1, 1, 0)}
+
+
+def test_jobs_that_do_not_need_each_other_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=20)
+    assert at_once(spark, lambda: both.wait() >= 0 and spark.range(3).count(), lambda: both.wait() >= 0 and 4) == [3, 4]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, lambda: 1 / 0, lambda: spark.range(3).count())

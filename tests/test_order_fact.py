@@ -6,6 +6,7 @@ import pytest
 
 from ordermill.operators.upsert import DuplicateKeyError
 from ordermill.schemas import FACT_COLUMNS
+from ordermill.sinks import order_fact
 from ordermill.sinks.order_fact import FACT_SCHEMA, OrderFact
 
 D = dt.date
@@ -91,3 +92,14 @@ def test_versions_are_kept_restored_and_removed(spark, scratch):
     # Another run lists what it did not write itself, and removes nothing.
     left = OrderFact(spark, fact.root).keep(1)
     assert left and len(fact.versions()) == 4
+
+
+def test_few_and_many_merged_orders_leave_the_same_fact(spark, scratch, monkeypatch):
+    found = []
+    for limit in (0, 100):
+        monkeypatch.setattr(order_fact, "BROADCAST_ROWS", limit)
+        fact = OrderFact(spark, os.path.join(scratch, str(limit)))
+        fact.merge(staged(spark, (D(2026, 3, 1), [row(i, 1, D(2026, 1 + i % 3, 5)) for i in range(9)])))
+        version = fact.merge(staged(spark, (D(2026, 3, 2), [row(i, i % 2, D(2026, 2, 6), 7) for i in range(5, 12)])))
+        found.append((rows_of(fact.read()), version.inserted_rows, version.replaced_rows, version.row_count))
+    assert found[0] == found[1] and found[0][1:] == (5, 2, 14)
