@@ -34,7 +34,8 @@ def update_daily_sales(spark: SparkSession, lake: str) -> None:
         return
     current = versions[max(versions)]
     mart = read_current(spark, _root(lake), SALES_SCHEMA + ", fact_version bigint")
-    reflected = mart.agg(F.max("fact_version")).first()[0]
+    row = mart.select("fact_version").first()  # the same in every row
+    reflected = row["fact_version"] if row else None
     if reflected == current.number:
         return
     before = versions[reflected].months if reflected in versions else ()
