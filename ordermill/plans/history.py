@@ -24,6 +24,18 @@ from ordermill.sources.feeds import ShopTables, as_date
 from ordermill.sources.order_files import file_dates, readable_order_files, typed_orders
 
 
+# A task's share of the orders, which it sorts and sums in memory.
+ROWS_PER_TASK = 500_000
+
+
+def by_order(t: ShopTables, rows: DataFrame) -> DataFrame:
+    """The rows of the orders feed dealt to tasks by order_id: to more tasks, not to fuller ones, as the feed grows."""
+    tasks = t.scalar("order_tasks", lambda: -(-t.order_files.count() // ROWS_PER_TASK))
+    # Few rows are left to Spark, which gives each core a share.
+    few = tasks <= t.spark.sparkContext.defaultParallelism
+    return rows.repartition("order_id") if few else rows.repartition(tasks, "order_id")
+
+
 def violations_by_day(t: ShopTables, loaded_at: dt.datetime) -> DataFrame:
     """order_violations of every readable file at once, with its ``file_date``.
 
@@ -35,8 +47,8 @@ def violations_by_day(t: ShopTables, loaded_at: dt.datetime) -> DataFrame:
     order_id.  NULL order ids are dropped before the shuffle, so they never
     pile up in one task.
     """
-    raw = (readable_order_files(t.order_files).select(*ORDER_FEED_COLUMNS, "file_date")
-           .filter(F.col("order_id").isNotNull()).repartition("order_id"))
+    raw = by_order(t, readable_order_files(t.order_files).select(*ORDER_FEED_COLUMNS, "file_date")
+                   .filter(F.col("order_id").isNotNull()))
     clean = star.clean_orders(typed_orders(raw), by=["file_date"])
     return quality.tag_violations(star.order_fact_rows(clean, loaded_at))
 

@@ -116,3 +116,11 @@ def test_customer_360_has_one_row_per_customer(spark):
     assert c360.count() == c360.select("customer_id").distinct().count() == 3
     never = {r["customer_id"]: (r["total_orders"], r["total_spend"]) for r in c360.collect()}
     assert all(v[0] >= 0 for v in never.values())
+
+
+def test_a_larger_feed_takes_more_tasks_not_fuller_ones(spark, monkeypatch):
+    expected = sorted(map(tuple, history.quality_counts_by_day(spark, shop(spark)).collect()))
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 2)
+    t = shop(spark)
+    assert history.violations_by_day(t, STAMP).rdd.getNumPartitions() == -(-t.order_files.count() // 2)
+    assert sorted(map(tuple, history.quality_counts_by_day(spark, t).collect())) == expected
