@@ -120,8 +120,11 @@ def as_of_dates(days: DataFrame, snapshots: DataFrame, name: str) -> DataFrame:
         F.col("kind") == 1).select("process_date", name)
 
 
-def load_gate_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
-    """For every day of the feed period: chosen snapshots, file, valid count, outcome."""
+def load_gate_by_day(spark: SparkSession, tables: Tables, valid: DataFrame | None = None) -> DataFrame:
+    """For every day of the feed period: chosen snapshots, file, valid count, outcome.
+
+    ``valid`` may give the ``valid_count`` of each ``process_date``, where the files are validated already.
+    """
     t = tables_of(spark, tables)
     dated = file_dates(t.order_files)
     bounds = dated.agg(F.min("file_date").alias("lo"), F.max("file_date").alias("hi")).first()
@@ -134,7 +137,8 @@ def load_gate_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     cust = as_of_dates(days, t.customer_snapshots, "customer_snapshot_date")
     prod = as_of_dates(days, t.product_snapshots, "product_snapshot_date")
     files = dated.select(F.col("file_date").alias("process_date"), F.lit(True).alias("has_file"))
-    valid = quality_counts_by_day(spark, t).select("process_date", "valid_count")
+    if valid is None:
+        valid = quality_counts_by_day(spark, t).select("process_date", "valid_count")
     out = (days.join(cust, "process_date", "left").join(prod, "process_date", "left")
            .join(files, "process_date", "left").join(valid, "process_date", "left")
            .withColumns({

@@ -34,7 +34,7 @@ from ordermill.operators import segments as seg
 from ordermill.operators.features import customer_features
 from ordermill.plans import day as day_plans
 from ordermill.plans import segmentation
-from ordermill.plans.common import LoadFailed, load_time, run_date, tables_of
+from ordermill.plans.common import LoadFailed, at_once, load_time, run_date, tables_of
 from ordermill.plans.events import clickstream_sessions
 from ordermill.plans.history import first_loadable_day, load_gate_by_day, violations_by_day
 from ordermill.plans.segmentation import available_models
@@ -42,6 +42,7 @@ from ordermill.schemas import FACT_COLUMNS
 from ordermill.sinks.order_fact import FACT_SCHEMA, OrderFact, Version
 from ordermill.sinks.tables import (
     QUARANTINE_OPTIONS,
+    by_day,
     list_dir,
     overwrite_partition,
     path_exists,
@@ -206,50 +207,43 @@ def run_backfill(spark: SparkSession, tables, lake: str, e=None, loaded_at: dt.d
     through = run_date(t, e)
     stamp = loaded_at or load_time()
     first = first_loadable_day(t)
-    tagged = violations_by_day(t, stamp).filter(F.col("file_date") <= F.lit(through))
-    if first is None:
-        tagged = tagged.filter(F.lit(False))
-    else:
-        tagged = tagged.filter(F.col("file_date") >= F.lit(first))
+    orders = violations_by_day(t, stamp).filter(F.col("file_date") <= F.lit(through))
     if since is not None:
-        tagged = tagged.filter(F.col("file_date") >= F.lit(as_date(since)))
+        orders = orders.filter(F.col("file_date") >= F.lit(as_date(since)))
     withdrawn = withdrawn_days(spark, lake)
     if withdrawn:
-        tagged = tagged.filter(~F.col("file_date").isin(withdrawn))
-    tagged = tagged.withColumn("process_date", F.col("file_date")).persist(StorageLevel.MEMORY_AND_DISK)
+        orders = orders.filter(~F.col("file_date").isin(withdrawn))
+    orders = orders.withColumn("process_date", F.col("file_date")).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = orders.filter(F.lit(False) if first is None else F.col("file_date") >= F.lit(first))
+    staged = quality.valid_rows(tagged)
+
+    def quarantine():
+        by_day(quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")).options(
+            **QUARANTINE_OPTIONS).csv(_lake(lake, "quarantine"))
+        clear_stale_rejects(tagged, _lake(lake, "quarantine"))
+
+    def log_loads():
+        valid = quality.valid_rows(orders).groupBy("process_date").agg(F.count("*").alias("valid_count"))
+        gate = load_gate_by_day(spark, t, valid).filter(F.col("process_date") <= F.lit(through))
+        if since is not None:
+            gate = gate.filter(F.col("process_date") >= F.lit(as_date(since)))
+        if withdrawn:
+            gate = gate.filter(~F.col("process_date").isin(withdrawn))
+        by_day(gate.select("process_date", "outcome", "valid_count")).parquet(_lake(lake, "load_log"))
+
     try:
-        dyn = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-        previous = {k: spark.conf.get(k, None) for k in dyn}
-        for k, v in dyn.items():
-            spark.conf.set(k, v)
-        try:
-            (quality.rejected_rows(tagged).select(*quality.FACT_WITH_REASON, "process_date")
-             .write.mode("overwrite").partitionBy("process_date").options(**QUARANTINE_OPTIONS)
-             .csv(_lake(lake, "quarantine")))
-            clear_stale_rejects(tagged, _lake(lake, "quarantine"))
-            staged = quality.valid_rows(tagged)
-            (staged.select(*FACT_COLUMNS, "process_date").write.mode("overwrite")
-             .partitionBy("process_date").parquet(_lake(lake, "staging")))
-            gate = load_gate_by_day(spark, t).filter(F.col("process_date") <= F.lit(through))
-            if since is not None:
-                gate = gate.filter(F.col("process_date") >= F.lit(as_date(since)))
-            if withdrawn:
-                gate = gate.filter(~F.col("process_date").isin(withdrawn))
-            (gate.select("process_date", "outcome", "valid_count").write.mode("overwrite")
-             .partitionBy("process_date").parquet(_lake(lake, "load_log")))
-        finally:
-            for k, v in previous.items():
-                if v is None:
-                    spark.conf.unset(k)
-                else:
-                    spark.conf.set(k, v)
         last = staged.agg(F.max("file_date").alias("d")).first()["d"]
+        steps = [
+            quarantine, log_loads,
+            lambda: by_day(staged.select(*FACT_COLUMNS, "process_date")).parquet(_lake(lake, "staging")),
+            lambda: order_fact(spark, lake).merge(staged.select(*FACT_COLUMNS, "process_date"), fresh=since is None),
+        ]
         if last is not None:
-            publish(day_plans.dim_customer(spark, t, last), _lake(lake, "dim_customer"))
-            publish(day_plans.dim_product(spark, t, last), _lake(lake, "dim_product"))
-        order_fact(spark, lake).merge(staged.select(*FACT_COLUMNS, "process_date"), fresh=since is None)
+            steps += [lambda: publish(day_plans.dim_customer(spark, t, last), _lake(lake, "dim_customer")),
+                      lambda: publish(day_plans.dim_product(spark, t, last), _lake(lake, "dim_product"))]
+        at_once(spark, *steps)
     finally:
-        tagged.unpersist()
+        orders.unpersist()
     return read_fact(spark, lake)
 
 
@@ -258,9 +252,10 @@ def publish_marts(spark: SparkSession, lake: str) -> None:
     fact = read_fact(spark, lake)
     customers = read_current(spark, _lake(lake, "dim_customer"))
     products = read_current(spark, _lake(lake, "dim_product"))
-    publish(marts.daily_sales(fact), _lake(lake, "daily_sales"))
-    publish(marts.product_performance(fact, products), _lake(lake, "product_performance"))
-    publish(marts.customer_360(customers, fact), _lake(lake, "customer_360"))
+    at_once(spark,
+            lambda: publish(marts.daily_sales(fact), _lake(lake, "daily_sales")),
+            lambda: publish(marts.product_performance(fact, products), _lake(lake, "product_performance")),
+            lambda: publish(marts.customer_360(customers, fact), _lake(lake, "customer_360")))
 
 
 def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as_of=None) -> DataFrame:
