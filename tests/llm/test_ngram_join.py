@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ordermill.llm import ngram_join
-from ordermill.llm.components import components
+from ordermill.llm.components import components, links_between
 from ordermill.llm.ngram_join import (
     DEPTH, TREES, candidate_links, near_duplicates, prefix_length, shingles, tree_labels)
 
@@ -89,6 +89,25 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in components(edges).collect()} == dict.fromkeys(range(200), 0) | {500: 500, 501: 500}
 
 
+def test_only_links_between_components_are_followed_further(spark):
+    pairs = [(a, b) for a in range(30) for b in range(a)] + [(a, b) for a in range(40, 50) for b in range(30)]
+    names = spark.createDataFrame([(n, 0 if n < 30 else 40) for n in [*range(30), *range(40, 50)]], "node long, component long")
+    links = links_between(spark.createDataFrame(pairs, "node long, other long"), names)
+    assert [tuple(row) for row in links.collect()] == [(40, 0)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_components_of_random_graphs(spark, seed):
+    rng = random.Random(seed)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    name = {node: node for edge in edges for node in edge}
+    for a, b in edges:
+        a, b = sorted((name[a], name[b]))
+        name = {node: a if n == b else n for node, n in name.items()}
+    found = components(spark.createDataFrame(edges, "node long, other long")).collect()
+    assert sorted(map(tuple, found)) == sorted(name.items())
+
+
 @pytest.mark.parametrize("prefix", [8, 2, 1])
 def test_documents_below_one_node_of_the_trie_are_tied(spark, prefix):
     rng = random.Random(prefix)
