@@ -122,7 +122,7 @@ class OrderFact:
         pair twice.
         """
         before = None if fresh else self.current()
-        kept = self.read(before) if before else self.spark.createDataFrame([], FACT_SCHEMA)
+        kept = self.read(before) if before else None
         few = before is not None and (staged.count() if rows is None else rows) <= BROADCAST_ROWS
         keys = staged.select(*FACT_KEYS)
         touched = {row["month"]: row for row in self._touched(kept, staged, F.broadcast(keys) if few else keys).collect()}
@@ -136,22 +136,23 @@ class OrderFact:
             # Kept rows go from their month's files straight to new ones.
             merged = kept.join(F.broadcast(keys), FACT_KEYS, "left_anti").unionByName(by_month(latest).drop("order_month"))
         else:
-            merged = by_month(upsert(kept, latest, FACT_KEYS))
+            merged = by_month(upsert(kept, latest, FACT_KEYS) if before else latest)
         return self._publish(before, merged, max(days),
                              {month: row["merged_on"] for month, row in touched.items()},
                              sum(row["inserted"] for row in touched.values()),
                              sum(row["replaced"] for row in touched.values()))
 
     @staticmethod
-    def _touched(fact: DataFrame, staged: DataFrame, keys: DataFrame) -> DataFrame:
+    def _touched(fact: DataFrame | None, staged: DataFrame, keys: DataFrame) -> DataFrame:
         """The months that a merge changes: those of its rows, and those that a replaced row was in until then.
 
         Of the fact only keys and dates are read, and only rows whose ``keys`` are staged go on.
         """
-        held = fact.select(*FACT_KEYS, "order_date").join(keys, FACT_KEYS, "left_semi")
-        steps = (staged.select(*FACT_KEYS, order_month().alias("month"), "process_date")
-                 .unionByName(held.select(*FACT_KEYS, order_month().alias("month"),
-                                          F.lit(None).cast("date").alias("process_date"))))
+        steps = staged.select(*FACT_KEYS, order_month().alias("month"), "process_date")
+        if fact is not None:
+            held = fact.select(*FACT_KEYS, "order_date").join(keys, FACT_KEYS, "left_semi")
+            steps = steps.unionByName(held.select(*FACT_KEYS, order_month().alias("month"),
+                                                  F.lit(None).cast("date").alias("process_date")))
         in_order = Window.partitionBy(*FACT_KEYS).orderBy(F.col("process_date").asc_nulls_first())
         known = F.max(F.col("process_date").isNull()).over(Window.partitionBy(*FACT_KEYS))
         last = F.lead("process_date").over(in_order).isNull()

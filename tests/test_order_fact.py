@@ -29,6 +29,15 @@ def folders(version):
     return {month.order_month: month.folder for month in version.months}
 
 
+def test_a_first_merge_joins_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(order_fact, "upsert", None)  # neither the empty fact nor one that starts afresh has rows to keep
+    fact = OrderFact(spark, os.path.join(scratch, "fact"))
+    days = [(D(2026, 3, 1), [row(1, 1, D(2026, 1, 5))]), (D(2026, 3, 2), [row(1, 1, D(2026, 3, 2)), row(2, 1, D(2026, 3, 2))])]
+    for version in (fact.merge(staged(spark, *days)), fact.merge(staged(spark, *days), fresh=True)):
+        assert (version.inserted_rows, version.replaced_rows, version.row_count) == (2, 0, 2)
+        assert [r[:3] for r in rows_of(fact.read(version))] == [(1, 1, 10), (2, 1, 10)]
+
+
 def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
     fact = OrderFact(spark, os.path.join(scratch, "fact"))
     assert fact.current() is None and fact.read().count() == 0
