@@ -21,13 +21,13 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (space, tab, line feed, vertical tab,
     form feed, carriage return)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+\z", "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\v\f\r"))
 
 
 def parse_iso_date(col: Column | str) -> Column:
     """YYYY-MM-DD naming a real calendar day becomes a date; anything else NULL."""
     text = strip_space(col)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def parse_truncated_int(col: Column | str) -> Column:

@@ -25,6 +25,12 @@ def test_parsing_bad_text_becomes_null(spark):
     ]
 
 
+def test_only_ascii_white_space_around_a_value_goes(spark):
+    rows = [("\v\f\r\n\t 0000-01-01 \t",), ("\u00a02026-01-02",), ("2026-01-02\u0085",), ("9999-12-31\r\n",), ("2026 -01-02",)]
+    got = [r.d for r in spark.createDataFrame(rows, "d string").select(parse_iso_date("d").cast("string").alias("d")).collect()]
+    assert got == ["0000-01-01", None, None, "9999-12-31", None]
+
+
 def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([("a", 1.005), ("b", -1.005), ("c", 0.125), ("c", None)], "k string, x double")
     got = {r["k"]: r["s"] for r in df.groupBy("k").agg(round_money(sum_money("x")).alias("s")).collect()}
