@@ -222,8 +222,10 @@ def also_bought(fact: DataFrame, products: DataFrame, count: int = 10, share: in
     rated = shared.join(buyers, "product_id").join(others, "other_id").withColumn(
         "similarity", F.col("shared_customers") / either)
     columns = ["shared_customers", "similarity"]
-    both_ways = rated.select("product_id", F.col("other_id").alias("related_product_id"), *columns).unionByName(
-        rated.select(F.col("other_id").alias("product_id"), F.col("product_id").alias("related_product_id"), *columns))
+    # Both directions come from one pass over the counted pairs.
+    both_ways = rated.select(*columns, F.inline(F.array(
+        F.struct("product_id", F.col("other_id").alias("related_product_id")),
+        F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("related_product_id")))))
     best_first = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "related_product_id")
     return both_ways.withColumn("position", F.row_number().over(best_first)).filter(
         F.col("position") <= count).select("product_id", "position", "related_product_id", *columns)

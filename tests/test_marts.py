@@ -42,6 +42,12 @@ def test_recommendations_equal_brute_force(spark):
         assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_recommendations_rate_each_pair_once(spark):
+    fact = spark.createDataFrame([(1, 1), (1, 2)], "customer_id long, product_id long")
+    plan = marts.also_bought(fact, spark.range(1, 3).withColumnRenamed("id", "product_id"))._jdf.queryExecution()
+    assert "Union" not in plan.optimizedPlan().toString()
+
+
 def test_changes_of_all_merges_add_up_to_the_daily_sales(spark):
     draw = random.Random(5)
     days = {D(2026, 1, 2) + dt.timedelta(i) for i in range(5)}
