@@ -25,7 +25,7 @@ from ordermill.sources.order_files import file_dates, readable_order_files, type
 
 
 # A task's share of the orders, which it sorts and sums in memory.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 200_000
 
 
 def by_order(t: ShopTables, rows: DataFrame) -> DataFrame:
