@@ -1,22 +1,22 @@
-"""k-means on Spark: MLlib starts, exact Lloyd refinement, stable numbering.
+"""k-means on Spark: MLlib starts, exact Lloyd iterations, stable numbering.
 
 Points live in a DataFrame with one column per standardized feature.  Each
-Lloyd iteration is a single aggregate grouped by the nearest centre, which
-returns k × (d + 2) numbers to the driver; the points themselves never leave
-the executors.
+Lloyd iteration is a single pass in which every task sums its points by their
+nearest centre; k × (d + 3) numbers for each set of centres reach the driver,
+and the points themselves never leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.segments import nearest
-
 
 @dataclass
 class LloydResult:
@@ -28,6 +28,38 @@ class LloydResult:
     cost: float = 0.0
 
 
+def sums_by_centre(now: dict[int, list[list[float]]], before: dict[int, list[list[float]]]
+                   ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's points summed by set of centres and nearest centre.
+
+    Each row holds the points, their cost, those that had another centre
+    ``before`` and the sum of each column.
+    """
+    def nearest(points, centres):
+        # Ties go to the first centre.
+        distances = np.stack([sum((x - c) ** 2 for x, c in zip(points, centre)) for centre in centres])
+        places = np.where(np.isnan(distances), np.inf, distances).argmin(axis=0)
+        return places, distances[places, np.arange(len(places))]
+
+    def run(batches):
+        totals = {start: 0.0 for start in now}
+        for batch in batches:
+            points = [column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns]
+            for start, centres in now.items():
+                places, distances = nearest(points, centres)
+                moved = places != nearest(points, before[start])[0] if before else np.ones(len(places))
+                totals[start] = totals[start] + np.stack([
+                    np.bincount(places, weights, len(centres)) for weights in (None, distances, moved, *points)])
+        for start, total in totals.items():
+            if np.ndim(total):
+                places = range(total.shape[1])
+                names = ["start", "place", "n", "cost", "moved", *(f"s{i}" for i in range(len(total) - 3))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([start] * len(places), pa.int32()), pa.array(places, pa.int32()), *map(pa.array, total)], names)
+
+    return run
+
+
 def lloyd(
     points: DataFrame,
     columns: Sequence[str],
@@ -56,33 +88,24 @@ def lloyd_from_each(
     ``points`` should be persisted by the caller when it is expensive.
     """
     ids = list(cluster_ids)
-    z = [F.col(c) for c in columns]
+    by_id = sorted(range(len(ids)), key=ids.__getitem__)
+    sums = ["n", "cost", "moved", *(f"s{i}" for i in range(len(columns)))]
+    schema = "start int, place int, " + ", ".join(f"{name} double" for name in sums)
     results = [LloydResult(ids, [list(map(float, c)) for c in centres], [0] * len(ids)) for centres in starts]
     before: dict[int, list[list[float]]] = {}
     for iteration in range(1, max_iter + 1):
-        moving = [s for s, result in enumerate(results) if not result.converged]
-        if not moving:
+        now = {s: [result.centres[c] for c in by_id] for s, result in enumerate(results) if not result.converged}
+        if not now:
             break
-
-        def assigned(centres: dict[int, list[list[float]]]):
-            # A row finds the coordinates of its own set by the set's place in an array.
-            return nearest(z, ids, [[F.get(F.array(*(F.lit(centres[s][c][i]) for s in moving)), F.col("__start"))
-                                     for i in range(len(z))] for c in range(len(ids))])
-
-        now = {s: results[s].centres for s in moving}
-        assign, distance = assigned(now)
-        moved = F.count_if(assigned(before)[0] != assign) if before else F.count(F.lit(1))
-        rows = (points.select(*columns, F.explode(F.array(*map(F.lit, range(len(moving))))).alias("__start"))
-                .groupBy("__start", assign.alias("cid"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(distance).alias("cost"), moved.alias("moved"),
-                     *(F.sum(c).alias(f"s{i}") for i, c in enumerate(z))).collect())
-        for place, s in enumerate(moving):
-            held = {row["cid"]: row for row in rows if row["__start"] == place}
-            centres = [[float(held[cid][f"s{i}"]) / held[cid]["n"] for i in range(len(z))] if cid in held else centre
-                       for cid, centre in zip(ids, now[s])]
-            results[s] = LloydResult(ids, centres, [held[cid]["n"] if cid in held else 0 for cid in ids], iteration,
-                                     not any(row["moved"] for row in held.values()),
-                                     float(sum(row["cost"] for row in held.values())))
+        rows = (points.select(*columns).mapInArrow(sums_by_centre(now, before), schema)
+                .groupBy("start", "place").agg(*(F.sum(name).alias(name) for name in sums)).collect())
+        for s in now:
+            held = {by_id[row["place"]]: row for row in rows if row["start"] == s and row["n"]}
+            centres = [[held[c][name] / held[c]["n"] for name in sums[3:]] if c in held else centre
+                       for c, centre in enumerate(results[s].centres)]
+            results[s] = LloydResult(ids, centres, [int(held[c]["n"]) if c in held else 0 for c in range(len(ids))],
+                                     iteration, not any(row["moved"] for row in held.values()),
+                                     sum(row["cost"] for row in held.values()))
         before = now
     return results
 
@@ -95,11 +118,12 @@ def fit_kmeans(
     n_init: int = 10,
     max_iter: int = 300,
 ) -> LloydResult:
-    """Best of ``n_init`` MLlib k-means fits (seeds ``seed``, ``seed + 1``, ...), refined.
+    """Best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...).
 
-    All fits are refined with :func:`lloyd_from_each` until no point moves, so
+    MLlib picks the first centres of each fit.  :func:`lloyd_from_each` moves
+    those of all fits in the same passes until no point changes cluster, so
     every point ends at its nearest centre and every centre is the mean of its
-    points; the one with the least sum of squared distances wins.  Raises ``ValueError``
+    points; the fit with the least sum of squared distances wins.  Raises ``ValueError``
     when there are fewer than ``k`` distinct points, and ``RuntimeError`` when
     points still move after ``max_iter`` iterations.
     """
@@ -112,7 +136,7 @@ def fit_kmeans(
     vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(
         points.select(*columns)).select("__features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = [KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-2, featuresCol="__features").fit(vectors).clusterCenters()
+        starts = [KMeans(k=k, seed=s, maxIter=0, featuresCol="__features").fit(vectors).clusterCenters()
                   for s in range(seed, seed + n_init)]
     finally:
         vectors.unpersist()

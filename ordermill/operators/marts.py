@@ -84,14 +84,17 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def customer_360(customers: DataFrame, fact: DataFrame) -> DataFrame:
+def customer_360(customers: DataFrame, fact: DataFrame, unique_orders: bool = False) -> DataFrame:
     """Every customer of the dimension with order measures (0 / NULL without orders).
 
     Aggregating before the join is valid because dimension keys are unique,
     and it means the wholesale account reaches the join as a single row.
+    With ``unique_orders`` the fact holds each order of a customer once, so
+    orders are counted without grouping the rows by order first.
     """
+    orders = F.count("order_id") if unique_orders else F.count_distinct("order_id")
     per_customer = fact.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        orders.alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_units"),
         total_money("net_amount").alias("total_spend"),
         mean_money("net_amount").alias("average_order_value"),

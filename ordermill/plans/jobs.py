@@ -283,7 +283,8 @@ def run_daily_refresh(spark: SparkSession, tables, lake: str, d=None, v=None, as
 def publish_segments(spark: SparkSession, lake: str, features: DataFrame, model: seg.SegmentModel) -> DataFrame:
     """Score customers with a saved model; replace features, predictions and segments, and return the segments."""
     publish(features, _lake(lake, "customer_features"))
-    publish(features, _lake(lake, "scoring_input"))
+    # The stored features are read back, as computing them may take the whole order history.
+    publish(read_current(spark, _lake(lake, "customer_features")), _lake(lake, "scoring_input"))
     scoring_input = read_current(spark, _lake(lake, "scoring_input"))
     publish(seg.score(scoring_input, model), _lake(lake, "predictions"))
     predictions = read_current(spark, _lake(lake, "predictions"))

@@ -36,7 +36,8 @@ def customer_360(spark: SparkSession, tables: Tables, e=None) -> DataFrame:
     """Every customer of the dimension with order count, units, spend and order dates."""
     t = tables_of(spark, tables)
     day = run_date(t, e)
-    return marts.customer_360(dim_customer(spark, t, day), order_history(t, day, load_time()))
+    # The history holds one row per order and customer.
+    return marts.customer_360(dim_customer(spark, t, day), order_history(t, day, load_time()), unique_orders=True)
 
 
 def mart_reconciliation(spark: SparkSession, tables: Tables, e=None) -> DataFrame:

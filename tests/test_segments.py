@@ -144,3 +144,14 @@ def test_releases_never_share_a_version_and_refreshes_use_the_newest(spark, scra
         segmentation.DEFAULT_SEGMENT_LABELS.values())
     with pytest.raises(ValueError):
         segmentation.segment_training(spark, t, None)
+
+
+def test_features_are_computed_once_for_all_published_tables(spark, scratch):
+    from ordermill.plans.jobs import publish_segments
+
+    computed = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda age: computed.add(1) or age, "double").asNondeterministic()
+    features = blobs(spark, n_per=5).withColumn("age", count("age"))
+    model = SegmentModel(1, [0, 1], [[0.0] * 7, [9.0] * 7], [0.0] * 7, [1.0] * 7, labels={0: "Low", 1: "High"})
+    assert publish_segments(spark, scratch, features, model).count() == 15
+    assert computed.value == 15
